@@ -17,6 +17,7 @@ grouped steps, ``fanout`` summaries at a time, so no task ever holds more than
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -76,8 +77,20 @@ def _merge_group(capacity: int):
     return merge
 
 
+def _ship_by_value() -> None:
+    """Send this module's task functions with the job instead of by import name.
+
+    They need only pandas and PySpark, so executors run them even where this
+    package is not installed.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def frequent_terms(terms: DataFrame, capacity: int, fanout: int = 32) -> DataFrame:
     """A Misra-Gries summary (term, count) of the ``term`` column, at most ``capacity`` rows."""
+    _ship_by_value()
     partitions = max(1, terms.rdd.getNumPartitions())
     summaries = terms.select("term").mapInPandas(_summarise_partition(capacity), SUMMARY_SCHEMA)
     groups = partitions
