@@ -18,6 +18,16 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
+# The same white space as code points, in order.
+WHITESPACE_CODE_POINTS = [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D,
+    0x1C, 0x1D, 0x1E, 0x1F, 0x20,
+    0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+]
+WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
+
 # A field is a maximal run of characters that are not white space.
 FIELD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
 
@@ -37,9 +47,14 @@ def line_fields(value: Column | str) -> Column:
     """All white-space separated fields of a line, in order, as array<string>.
 
     White space at either end is ignored and runs of it count as one separator.
-    Quotes and backslashes are ordinary characters.
+    Quotes and backslashes are ordinary characters. Every white-space
+    character is first mapped to a plain space, so the split runs on one
+    literal character (no regex per line); the empty pieces between adjacent
+    separators and at the ends are then removed. This is several times cheaper
+    than extracting the fields with ``regexp_extract_all``.
     """
-    return F.regexp_extract_all(_col(value), F.lit(FIELD_PATTERN), 0)
+    spaced = F.translate(_col(value), WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " ", -1), "")
 
 
 def parse_integer(field: Column | str) -> Column:

@@ -2,23 +2,47 @@
 
 A line holds ``project_code page_title page_hits page_size`` separated by white
 space. Fields after the fourth are ignored; a line with fewer than four fields
-or a count that is not an integer is malformed. Parsing is one regex call per
+or a count that is not an integer is malformed. Parsing is one regex split per
 line plus one guarded cast per count, all JVM-side, so it scales with the
 cluster and never leaves whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.functions.text import line_fields, parse_integer
-from pagetally.schema import FILE_NAME, HITS, LOADED_COLUMNS, PROJECT, SIZE, TITLE, VALUE
+from pagetally.schema import FILE_NAME, HITS, PROJECT, SIZE, TITLE, VALUE
 
 _FIELDS = "_fields"
 VALID = "is_valid"
 
 
+def _fields(lines: DataFrame, keep: list[str]) -> DataFrame:
+    return lines.select(*keep, line_fields(VALUE).alias(_FIELDS))
+
+
+def _record_fields() -> list[Column]:
+    return [
+        F.get(_FIELDS, 0).alias(PROJECT),
+        F.get(_FIELDS, 1).alias(TITLE),
+        parse_integer(F.get(_FIELDS, 2)).alias(HITS),
+        parse_integer(F.get(_FIELDS, 3)).alias(SIZE),
+    ]
+
+
+def _one_row(*fields: Column) -> Column:
+    """A generator that emits the given fields as one row.
+
+    Filters on generated columns stay above the generator, so the split of a
+    line is computed once per line; a plain projection would let the optimizer
+    push the validity filter below it and repeat the split for every field the
+    filter reads.
+    """
+    return F.inline(F.array(F.struct(*fields)))
+
+
 def parse_records(lines: DataFrame) -> DataFrame:
     """One typed row per line: file_name and the four fields, null where invalid.
 
@@ -26,18 +50,11 @@ def parse_records(lines: DataFrame) -> DataFrame:
     and page_title are the first two fields verbatim; page_hits and page_size
     are the third and fourth when they spell a 64-bit integer.
     """
-    keep = [F.col(FILE_NAME)] if FILE_NAME in lines.columns else []
-    fields = lines.select(*keep, line_fields(VALUE).alias(_FIELDS))
-    return fields.select(
-        *keep,
-        F.get(_FIELDS, 0).alias(PROJECT),
-        F.get(_FIELDS, 1).alias(TITLE),
-        parse_integer(F.get(_FIELDS, 2)).alias(HITS),
-        parse_integer(F.get(_FIELDS, 3)).alias(SIZE),
-    )
+    keep = [FILE_NAME] if FILE_NAME in lines.columns else []
+    return _fields(lines, keep).select(*keep, _one_row(*_record_fields()))
 
 
-def _is_valid(parsed: DataFrame) -> F.Column:
+def _is_valid() -> Column:
     return (
         F.col(PROJECT).isNotNull()
         & F.col(TITLE).isNotNull()
@@ -48,7 +65,7 @@ def _is_valid(parsed: DataFrame) -> F.Column:
 
 def drop_malformed(parsed: DataFrame) -> DataFrame:
     """Only the rows of ``parse_records`` whose four fields are all valid."""
-    return parsed.where(_is_valid(parsed))
+    return parsed.where(_is_valid())
 
 
 def load_records(lines: DataFrame) -> DataFrame:
@@ -56,43 +73,21 @@ def load_records(lines: DataFrame) -> DataFrame:
     return drop_malformed(parse_records(lines))
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The raw lines that ``load_records`` drops, with file_name and value unchanged."""
-    fields = lines.select(FILE_NAME, VALUE, line_fields(VALUE).alias(_FIELDS))
-    valid = (
-        (F.size(_FIELDS) >= 4)
-        & parse_integer(F.get(_FIELDS, 2)).isNotNull()
-        & parse_integer(F.get(_FIELDS, 3)).isNotNull()
-    )
-    return fields.where(~valid).select(FILE_NAME, VALUE)
-
-
 def parse_keeping_lines(lines: DataFrame) -> DataFrame:
     """``parse_records`` that also keeps the raw ``value`` and a validity flag.
 
     Splitting one parse into valid records and rejected lines lets a caller
-    persist it once and write both sides without parsing a line twice.
+    write both sides without parsing a line twice.
     """
-    fields = lines.select(FILE_NAME, VALUE, line_fields(VALUE).alias(_FIELDS))
-    parsed = fields.select(
-        FILE_NAME,
-        VALUE,
-        F.get(_FIELDS, 0).alias(PROJECT),
-        F.get(_FIELDS, 1).alias(TITLE),
-        parse_integer(F.get(_FIELDS, 2)).alias(HITS),
-        parse_integer(F.get(_FIELDS, 3)).alias(SIZE),
+    parsed = _fields(lines, [FILE_NAME, VALUE]).select(
+        FILE_NAME, VALUE, _one_row(*_record_fields())
     )
-    return parsed.withColumn(VALID, _is_valid(parsed))
-
+    return parsed.withColumn(VALID, _is_valid())
 
-def valid_side(parsed_lines: DataFrame) -> DataFrame:
-    """Valid records of ``parse_keeping_lines`` output, as loaded records."""
-    return parsed_lines.where(F.col(VALID)).select(*LOADED_COLUMNS)
 
-
-def rejected_side(parsed_lines: DataFrame) -> DataFrame:
-    """Rejected lines of ``parse_keeping_lines`` output: file_name and value."""
-    return parsed_lines.where(~F.col(VALID)).select(FILE_NAME, VALUE)
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The raw lines that ``load_records`` drops, with file_name and value unchanged."""
+    return parse_keeping_lines(lines).where(~F.col(VALID)).select(FILE_NAME, VALUE)
 
 
 def count_fields(lines: DataFrame) -> DataFrame:
@@ -100,9 +95,9 @@ def count_fields(lines: DataFrame) -> DataFrame:
 
     hits_text is the third field verbatim; hits_value its integer value or null.
     """
-    fields = lines.select(line_fields(VALUE).alias(_FIELDS)).where(F.size(_FIELDS) >= 3)
-    text = F.get(_FIELDS, 2)
-    return fields.select(text.alias("hits_text"), parse_integer(text).alias("hits_value"))
+    third = _fields(lines, []).select(_one_row(F.get(_FIELDS, 2).alias("hits_text")))
+    third = third.where(F.col("hits_text").isNotNull())
+    return third.select("hits_text", parse_integer("hits_text").alias("hits_value"))
 
 
 def read_log_text(spark: SparkSession, folder: str) -> DataFrame:
