@@ -91,10 +91,11 @@ def title_terms(title: Column | str) -> Column:
     Lowercase, split at every underscore, delete characters outside a-z and 0-9
     from each piece and drop the pieces left empty. Deleting every character
     outside [a-z0-9_] before splitting yields the same pieces with one regex
-    call per title instead of one per piece.
+    call per title instead of one per piece; the split is on one literal
+    character and ``array_remove`` stays in generated code.
     """
     kept = F.regexp_replace(lower_title(title), "[^a-z0-9_]+", "")
-    return F.filter(F.split(kept, "_", -1), lambda term: term != "")
+    return F.array_remove(F.split(kept, "_", -1), "")
 
 
 def is_image_title(title: Column | str) -> Column:

@@ -23,7 +23,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed page records: project_code, page_title, page_hits, page_size."""
+    """Typed page records: project_code, page_title, page_hits, page_size.
+
+    Read as stored: the questions over records are cheap next to a shuffle, so
+    spreading a thinly split table costs more than it saves.
+    """
     return read_table(spark, data_dir, PAGEVIEWS)
 
 
