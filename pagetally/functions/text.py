@@ -70,6 +70,15 @@ def parse_integer(field: Column | str) -> Column:
     )
 
 
+def _keep_only(text: Column, runs: str) -> Column:
+    """``text`` with every character outside the ``runs`` pattern deleted.
+
+    Joining the extracted runs gives the same string as replacing everything
+    else with nothing, at a fraction of ``regexp_replace``'s cost per row.
+    """
+    return F.array_join(F.regexp_extract_all(text, F.lit(runs), 0), "")
+
+
 def lower_title(title: Column | str) -> Column:
     """Unicode lowercase, independent of locale (K-sign to k, dotted I to i + U+0307)."""
     return F.lower(_col(title))
@@ -82,7 +91,7 @@ def split_title(title: Column | str) -> Column:
 
 def strip_non_alnum(title: Column | str) -> Column:
     """The lowercased title with every character outside a-z and 0-9 deleted."""
-    return F.regexp_replace(lower_title(title), "[^a-z0-9]+", "")
+    return _keep_only(lower_title(title), "[a-z0-9]+")
 
 
 def title_terms(title: Column | str) -> Column:
@@ -94,7 +103,7 @@ def title_terms(title: Column | str) -> Column:
     call per title instead of one per piece; the split is on one literal
     character and ``array_remove`` stays in generated code.
     """
-    kept = F.regexp_replace(lower_title(title), "[^a-z0-9_]+", "")
+    kept = _keep_only(lower_title(title), "[a-z0-9_]+")
     return F.array_remove(F.split(kept, "_", -1), "")
 
 

@@ -31,8 +31,9 @@ WHERE page_title RLIKE '(?i)[.](jpg|png|gif)\\\\z'
 
 TOP_TERMS_SQL = """
 WITH words AS (
-  SELECT explode(filter(split(regexp_replace(lower(page_title), '[^a-z0-9_]+', ''), '_', -1),
-                        t -> t <> '')) AS term
+  SELECT explode(array_remove(
+           split(array_join(regexp_extract_all(lower(page_title), '[a-z0-9_]+', 0), ''), '_', -1),
+           '')) AS term
   FROM {table}
 )
 SELECT term, COUNT(*) AS count
