@@ -579,6 +579,52 @@ def report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.write_results_table(answers, fresh_path(spark, "report-per-file"))
 
 
+def top_terms_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent title terms in each hourly dump of the raw log."""
+    return hourly.top_terms_per_file(_records(spark, data_dir))
+
+
+TOP_TERMS_PER_FILE_SQL = f"""
+WITH {DUCKDB_PARSED_LINES},
+counts AS (SELECT file_name, term, COUNT(*) AS count
+           FROM (SELECT file_name, {DUCKDB_TERMS} AS term FROM records) GROUP BY file_name, term)
+SELECT file_name, CAST(rank AS INTEGER) AS rank, term, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY count DESC, term) AS rank FROM counts)
+WHERE rank <= 10
+"""
+
+
+def hourly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and hour: hits, hits of the hour before, and the change."""
+    return hourly.hourly_trend(_records(spark, data_dir), read_dump_files(spark, data_dir))
+
+
+HOURLY_TREND_SQL = f"""
+WITH {DUCKDB_PARSED_LINES},
+totals AS (SELECT r.project_code, r.file_name, d.hour_start, CAST(SUM(page_hits) AS BIGINT) AS total_hits
+           FROM records r JOIN dump_files d ON r.file_name = d.file_name
+           GROUP BY r.project_code, r.file_name, d.hour_start)
+SELECT t.project_code, t.file_name, t.hour_start, t.total_hits,
+       COALESCE(b.total_hits, 0) AS previous_hits, t.total_hits - COALESCE(b.total_hits, 0) AS change
+FROM totals t LEFT JOIN totals b
+  ON b.project_code = t.project_code AND b.hour_start + INTERVAL 1 HOUR = t.hour_start
+"""
+
+
+def edition_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total hits per language edition (code before the first dot) over pageviews."""
+    return aggregates.edition_hits(_pageviews(spark, data_dir))
+
+
+EDITION_HITS_SQL = """
+SELECT split_part(project_code, '.', 1) AS edition, CAST(SUM(total) AS BIGINT) AS total_hits,
+       COUNT(*) AS project_codes
+FROM (SELECT project_code, SUM(page_hits) AS total FROM pageviews
+      WHERE project_code IS NOT NULL AND page_hits IS NOT NULL GROUP BY project_code)
+GROUP BY 1
+"""
+
+
 def reconcile_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project hit totals from the raw log against those from pageviews, differences only."""
     left = aggregates.project_hits(_records(spark, data_dir))

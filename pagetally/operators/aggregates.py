@@ -95,6 +95,25 @@ def best_row_key() -> Column:
     )
 
 
+def language_edition(project: Column | str) -> Column:
+    """The part of a project code before its first dot: en for en, en.m and en.m.d."""
+    c = F.col(project) if isinstance(project, str) else project
+    return F.substring_index(c, ".", 1)
+
+
+def edition_hits(records: DataFrame) -> DataFrame:
+    """Total hits per language edition, adding up its site variants.
+
+    Editions are compared exactly like codes (EN and en stay apart); also
+    reports how many distinct project codes each edition spans.
+    """
+    kept = records.where(F.col(PROJECT).isNotNull() & F.col(HITS).isNotNull())
+    per_code = kept.groupBy(PROJECT).agg(F.sum(HITS).alias("_hits"))
+    return per_code.groupBy(language_edition(PROJECT).alias("edition")).agg(
+        F.sum("_hits").alias("total_hits"), F.count(F.lit(1)).alias("project_codes")
+    )
+
+
 def argmax_per_group(records: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per project, the largest page_hits and the smallest title with that many hits.
 

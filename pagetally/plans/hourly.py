@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.text import is_image_title
-from pagetally.operators.aggregates import exact_sum, project_hits, safe_mean
+from pagetally.operators.aggregates import exact_sum, project_hits, safe_mean, term_counts
 from pagetally.operators.filters import is_other_project
 from pagetally.operators.ranking import top_k_per_group
 from pagetally.schema import FILE_NAME, HITS, PROJECT, SIZE, TITLE
@@ -59,3 +59,39 @@ def hourly_summary(records: DataFrame, dumps: DataFrame) -> DataFrame:
         F.coalesce("_images", zero).alias("image_title_count"),
         F.coalesce("_other_images", zero).alias("non_english_image_count"),
     )
+
+
+def top_terms_per_file(records: DataFrame, k: int = 10) -> DataFrame:
+    """Per dump, the k most frequent title terms, ranked 1..k, ties by term."""
+    counts = term_counts(records.where(F.col(FILE_NAME).isNotNull()), by=[FILE_NAME])
+    ranked = top_k_per_group(counts, [FILE_NAME], [F.desc("count"), F.asc("term")], k)
+    return ranked.select(FILE_NAME, F.col("rank").cast("int").alias("rank"), "term", "count")
+
+
+def hourly_trend(records: DataFrame, dumps: DataFrame) -> DataFrame:
+    """Per project and hour with records: its hits, the hits of the hour before, and the change.
+
+    The hour before is the dump whose hour_start is exactly one hour earlier;
+    a project without records then has 0 there. Totals are aggregated first,
+    so the self-join only meets (dump, project) totals.
+    """
+    totals = hourly_project_hits(records).join(dumps.select(FILE_NAME, "hour_start"), FILE_NAME)
+    before = totals.select(
+        F.col(PROJECT).alias("_p"),
+        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("_next_hour"),
+        F.col("total_hits").alias("_before"),
+    )
+    joined = totals.join(
+        before,
+        (F.col(PROJECT) == F.col("_p")) & (F.col("hour_start") == F.col("_next_hour")),
+        "left",
+    )
+    previous = F.coalesce(F.col("_before"), F.lit(0).cast("bigint"))
+    return joined.select(
+        PROJECT,
+        FILE_NAME,
+        "hour_start",
+        "total_hits",
+        previous.alias("previous_hits"),
+        (F.col("total_hits") - previous).alias("change"),
+    )

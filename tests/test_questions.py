@@ -292,3 +292,36 @@ def test_top_k_uses_ordered_limit(edge):
 def test_per_group_top_k_limits_before_shuffle(spark, edge):
     plan = questions.top_k_titles_per_project(edge)._jdf.queryExecution().sparkPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_hourly_trend_fills_missing_hours_with_zero(spark):
+    from datetime import datetime, timezone
+
+    from pagetally.plans import hourly
+
+    loaded = spark.createDataFrame(
+        [("h0", "en", "A", 5, 1), ("h1", "en", "B", 7, 1), ("h1", "en", "C", 1, 1), ("h3", "en", "D", 2, 1),
+         ("h1", "de", "E", 4, 1)],
+        "file_name string, project_code string, page_title string, page_hits long, page_size long",
+    )
+    dumps = spark.createDataFrame(
+        [(f"h{i}", datetime(2016, 1, 1, i, tzinfo=timezone.utc)) for i in range(4)],
+        "file_name string, hour_start timestamp",
+    )
+    got = sorted(
+        (r.project_code, r.file_name, r.total_hits, r.previous_hits, r.change)
+        for r in hourly.hourly_trend(loaded, dumps).collect()
+    )
+    assert got == [
+        ("de", "h1", 4, 0, 4),
+        ("en", "h0", 5, 0, 5),
+        ("en", "h1", 8, 5, 3),
+        ("en", "h3", 2, 0, 2),
+    ]
+
+
+def test_edition_hits(spark):
+    df = records(spark, [("en", "a", 1, 1), ("en.m", "b", 2, 1), ("en.m.d", "c", 3, 1), ("EN", "d", 4, 1),
+                         ("media.m", "e", 5, 1), (None, "f", 6, 1), ("de", "g", None, 1)])
+    got = sorted(tuple(r) for r in aggregates.edition_hits(df).collect())
+    assert got == [("EN", 4, 1), ("en", 6, 3), ("media", 5, 1)]
