@@ -152,6 +152,13 @@ def lower_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return pv.select(TITLE, text.lower_title(TITLE).alias("title_lower"))
 
 
+# DuckDB lowercases dotted capital I (U+0130) to a plain i; Unicode's full
+# mapping, which Spark and this job follow, keeps the combining dot (U+0307).
+LOWER_TITLE_SQL = (
+    "SELECT page_title, lower(replace(page_title, chr(304), 'i' || chr(775))) AS title_lower FROM pageviews"
+)
+
+
 def split_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title beside its underscore-separated pieces."""
     pv = _pageviews(spark, data_dir)
