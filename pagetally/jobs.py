@@ -451,10 +451,10 @@ def write_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Q1-Q5 as SQL text over pageviews laid out by project and registered as a table."""
+    """Q1-Q5 as SQL text over pageviews clustered by project and registered as a table."""
     path = fresh_path(spark, "sql-layout")
-    layout.write_by_project(_pageviews(spark, data_dir), path)
-    table = sql_forms.register(layout.read_by_project(spark, path))
+    layout.write_clustered_by_project(_pageviews(spark, data_dir), path)
+    table = sql_forms.register(layout.read_clustered(spark, path))
     return sql_forms.answer_questions_sql(spark, table)
 
 

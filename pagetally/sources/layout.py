@@ -52,3 +52,23 @@ def read_project(spark: SparkSession, path: str, project_code: str | None) -> Da
     if project_code is None:
         return layout.where(F.col(PROJECT).isNull())
     return layout.where(F.col(PROJECT) == F.lit(project_code))
+
+
+def write_clustered_by_project(records: DataFrame, path: str) -> None:
+    """Write records clustered by project code into a few large files.
+
+    Rows are range-partitioned on (project_code, row sequence) and sorted by
+    project within each file, so every file and row group covers a narrow,
+    ordered range of codes. A read of one project skips the other files and row
+    groups through their Parquet min/max statistics, without one folder (and at
+    least one file) per project; a hot project still spans several files.
+    """
+    seq = records.withColumn(_SEQ, F.monotonically_increasing_id())
+    laid = seq.repartitionByRange(F.asc_nulls_first(PROJECT), F.col(_SEQ))
+    laid = laid.sortWithinPartitions(F.asc_nulls_first(PROJECT), F.col(_SEQ)).drop(_SEQ)
+    laid.write.mode("errorifexists").parquet(path)
+
+
+def read_clustered(spark: SparkSession, path: str) -> DataFrame:
+    """Read a layout written by ``write_clustered_by_project``."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(path).select(*RECORD_COLUMNS)

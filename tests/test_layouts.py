@@ -94,3 +94,25 @@ def test_reconcile_matches_one_to_one(spark):
     got = sorted(tuple(r) for r in setops.reconcile(left, right).collect())
     assert got == [("left", "a", 1), ("left", "b", 2), ("right", "b", 5)]
     assert setops.reconcile(left, left).count() == 0
+
+
+def test_clustered_layout_round_trip_and_skipping(spark, scratch, small_dir):
+    pv = read_pageviews(spark, small_dir)
+    path = os.path.join(scratch, "clustered")
+    layout.write_clustered_by_project(pv, path)
+    back = layout.read_clustered(spark, path)
+    assert as_bag(rows_of(back)) == as_bag(rows_of(pv))
+    ranges = (
+        spark.read.parquet(path)
+        .groupBy(F.input_file_name().alias("f"))
+        .agg(F.min("project_code").alias("lo"), F.max("project_code").alias("hi"))
+        .orderBy("lo")
+        .collect()
+    )
+    for before, after in zip(ranges, ranges[1:]):
+        assert before.hi <= after.lo
+    one = back.where(F.col("project_code") == "en")
+    assert "PushedFilters: [IsNotNull(project_code), EqualTo(project_code,en)]" in (
+        one._jdf.queryExecution().executedPlan().toString()
+    )
+    assert as_bag(rows_of(one)) == as_bag(rows_of(pv.where(F.col("project_code") == "en")))
