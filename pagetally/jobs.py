@@ -25,10 +25,11 @@ from pagetally.sources.tables import read_dump_files, read_log_lines, read_pagev
 # ---------------------------------------------------------------- DuckDB pieces
 # Field split of a log line (RE2 syntax) and the integer guard, as in
 # pagetally.functions.text.
-DUCKDB_FIELD = (
-    r"[^\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+DUCKDB_WHITESPACE = (
+    r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
+DUCKDB_FIELD = f"[^{DUCKDB_WHITESPACE}]+"
 DUCKDB_INTEGER = r"[+-]?[0-9]+(_[0-9]+)*"
 
 
