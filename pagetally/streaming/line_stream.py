@@ -153,9 +153,27 @@ def project_hits_updates(lines: DataFrame) -> DataFrame:
 PROJECT_HITS_SCHEMA = StructType().add(PROJECT, "string").add("total_hits", "long")
 
 
-def hourly_project_hits_updates(lines: DataFrame) -> DataFrame:
-    """Running total hits per (dump, project); late lines update earlier dumps."""
-    return records_of(lines).groupBy(FILE_NAME, PROJECT).agg(F.sum(HITS).alias("total_hits"))
+def hourly_project_hits_updates(
+    lines: DataFrame, dumps: DataFrame | None = None, lateness: str | None = None
+) -> DataFrame:
+    """Running total hits per (dump, project); late lines update earlier dumps.
+
+    Without ``lateness`` no line is ever dropped and the state keeps every
+    (dump, project) total. A stream that runs for months can bound its state
+    instead: pass the dump list (file_name, hour_start) and an allowance such as
+    ``"6 hours"``. Lines are then joined with their dump's hour, a watermark
+    trails the latest hour by the allowance, and totals of hours behind it are
+    final and leave the state; lines for those hours, or for dumps not in the
+    list, are not counted.
+    """
+    records = records_of(lines)
+    if lateness is None:
+        return records.groupBy(FILE_NAME, PROJECT).agg(F.sum(HITS).alias("total_hits"))
+    if dumps is None:
+        raise ValueError("bounding the state by lateness needs the dump list with hour_start")
+    timed = records.join(dumps.select(FILE_NAME, "hour_start"), FILE_NAME).withWatermark("hour_start", lateness)
+    totals = timed.groupBy(FILE_NAME, "hour_start", PROJECT).agg(F.sum(HITS).alias("total_hits"))
+    return totals.select(FILE_NAME, PROJECT, "total_hits")
 
 
 HOURLY_PROJECT_HITS_SCHEMA = (
