@@ -31,13 +31,13 @@ def kept(records: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
 def write_by_project(records: DataFrame, path: str) -> None:
     """Write records into one sub-folder per project code.
 
-    Rows are range-partitioned on (project_code, row sequence) before the
-    write: small projects share a task, so each writes few files, and a hot
-    project is split across as many tasks as its size needs instead of landing
-    in one. Null codes go to Spark's default partition folder.
+    The ``rebalance`` hint shuffles rows by project code and lets adaptive
+    execution split partitions larger than the advisory size and merge small
+    ones: a hot project is written by several tasks, small projects share one,
+    and no sampling pass over the data is needed. Null codes go to Spark's
+    default partition folder.
     """
-    seq = records.withColumn(_SEQ, F.monotonically_increasing_id())
-    laid = seq.repartitionByRange(F.asc_nulls_first(PROJECT), F.col(_SEQ)).drop(_SEQ)
+    laid = records.hint("rebalance", PROJECT)
     laid.write.mode("errorifexists").partitionBy(PROJECT).parquet(path)
 
 

@@ -38,11 +38,16 @@ def skewed(spark):
 
 
 @contextmanager
-def fixed_partitions(spark, n=8):
-    keys = ["spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions"]
+def fixed_partitions(spark, n=8, advisory="64MB"):
+    keys = [
+        "spark.sql.adaptive.coalescePartitions.enabled",
+        "spark.sql.shuffle.partitions",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+    ]
     old = {k: spark.conf.get(k) for k in keys}
     spark.conf.set(keys[0], "false")
     spark.conf.set(keys[1], str(n))
+    spark.conf.set(keys[2], advisory)
     try:
         yield
     finally:
@@ -66,7 +71,9 @@ def test_sort_spreads_hot_groups(spark, skewed):
 
 def test_layout_splits_the_hot_project(spark, skewed, scratch):
     path = os.path.join(scratch, "layout")
-    with fixed_partitions(spark):
+    # Partitions are split by shuffled bytes; identical rows compress to very
+    # little, so a tiny advisory size stands in for a large log here.
+    with fixed_partitions(spark, advisory="1k"):
         layout.write_by_project(skewed, path)
     files = [f for f in os.listdir(os.path.join(path, "project_code=en")) if f.endswith(".parquet")]
     copies = [f for f in os.listdir(os.path.join(path, "project_code=de")) if f.endswith(".parquet")]
