@@ -13,6 +13,7 @@ from pyspark.sql.types import DecimalType
 
 from pagetally.functions.text import is_image_title, title_terms
 from pagetally.operators.filters import is_other_project
+from pagetally.operators.ranking import top_k_per_group
 from pagetally.schema import HITS, PROJECT, SIZE, TITLE
 
 # Exact integer sums of page sizes never overflow or round in this type.
@@ -117,21 +118,16 @@ def edition_hits(records: DataFrame) -> DataFrame:
 def argmax_per_group(records: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per project, the largest page_hits and the smallest title with that many hits.
 
-    Rows are compared singly; one aggregate with a partial step on each map
-    task, so a hot project is reduced before the shuffle.
+    Rows are compared singly. A row-number window filtered to the first row is
+    planned with a partial ``WindowGroupLimit`` on every map task, so a hot
+    project reaches the shuffle as one row per task; it measured faster than
+    the sort-based ``min(struct)`` aggregate that streams use
+    (``best_row_key``).
     """
     by = by or []
-    best = (
-        records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull() & F.col(HITS).isNotNull())
-        .groupBy(*by, PROJECT)
-        .agg(F.min(best_row_key()).alias("_best"))
-    )
-    return best.select(
-        *by,
-        PROJECT,
-        F.col("_best.title").alias(TITLE),
-        F.bitwise_not(F.col("_best.neg_hits")).alias(HITS),
-    )
+    kept = records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull() & F.col(HITS).isNotNull())
+    best = top_k_per_group(kept, [*by, PROJECT], [F.desc(HITS), F.asc(TITLE)], 1, rank_name="_position")
+    return best.select(*by, PROJECT, TITLE, HITS)
 
 
 def mean_size_per_project(records: DataFrame) -> DataFrame:
