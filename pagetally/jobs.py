@@ -581,10 +581,14 @@ def pageview_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main report computed separately for every hourly dump, in one job."""
-    records = _records(spark, data_dir)
-    answers = reports.answer_questions_per_group(records, read_dump_files(spark, data_dir))
-    return reports.write_results_table(answers, fresh_path(spark, "report-per-file"))
+    """The main report computed separately for every hourly dump, in one job.
+
+    The log is parsed once; the valid records are kept while the per-dump
+    aggregates read them and released once the results table is written.
+    """
+    with layout.kept(_records(spark, data_dir)) as records:
+        answers = reports.answer_questions_per_group(records, read_dump_files(spark, data_dir))
+        return reports.write_results_table(answers, fresh_path(spark, "report-per-file"))
 
 
 def top_terms_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -613,9 +617,11 @@ totals AS (SELECT r.project_code, r.file_name, d.hour_start, CAST(SUM(page_hits)
            FROM records r JOIN dump_files d ON r.file_name = d.file_name
            GROUP BY r.project_code, r.file_name, d.hour_start)
 SELECT t.project_code, t.file_name, t.hour_start, t.total_hits,
-       COALESCE(b.total_hits, 0) AS previous_hits, t.total_hits - COALESCE(b.total_hits, 0) AS change
-FROM totals t LEFT JOIN totals b
-  ON b.project_code = t.project_code AND b.hour_start + INTERVAL 1 HOUR = t.hour_start
+       CAST(COALESCE(b.hits, 0) AS BIGINT) AS previous_hits,
+       t.total_hits - CAST(COALESCE(b.hits, 0) AS BIGINT) AS change
+FROM totals t LEFT JOIN (
+  SELECT project_code, hour_start, SUM(total_hits) AS hits FROM totals GROUP BY project_code, hour_start
+) b ON b.project_code = t.project_code AND b.hour_start + INTERVAL 1 HOUR = t.hour_start
 """
 
 

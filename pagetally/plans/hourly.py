@@ -8,7 +8,7 @@ after aggregation, so the join never sees raw records.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagetally.functions.text import is_image_title
@@ -17,6 +17,8 @@ from pagetally.operators.filters import is_other_project
 from pagetally.operators.ranking import top_k_per_group
 from pagetally.schema import FILE_NAME, HITS, PROJECT, SIZE, TITLE
 
+SECONDS_PER_HOUR = 3600
+
 
 def hourly_project_hits(records: DataFrame) -> DataFrame:
     """Total hits per (file_name, project_code) with at least one record."""
@@ -71,23 +73,21 @@ def top_terms_per_file(records: DataFrame, k: int = 10) -> DataFrame:
 def hourly_trend(records: DataFrame, dumps: DataFrame) -> DataFrame:
     """Per project and hour with records: its hits, the hits of the hour before, and the change.
 
-    The hour before is the dump whose hour_start is exactly one hour earlier;
-    a project without records then has 0 there. Totals are aggregated first,
-    so the self-join only meets (dump, project) totals.
+    The hour before is every dump whose hour_start is exactly one hour earlier
+    (their hits added up); a project without records then has 0 there.
+
+    Totals are aggregated first, so the records are read once and the window
+    over each project's hours only meets (dump, project) totals, one row per
+    hour with records, however hot the project.
     """
     totals = hourly_project_hits(records).join(dumps.select(FILE_NAME, "hour_start"), FILE_NAME)
-    before = totals.select(
-        F.col(PROJECT).alias("_p"),
-        (F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("_next_hour"),
-        F.col("total_hits").alias("_before"),
+    hour_before = (
+        Window.partitionBy(PROJECT)
+        .orderBy(F.unix_seconds("hour_start"))
+        .rangeBetween(-SECONDS_PER_HOUR, -SECONDS_PER_HOUR)
     )
-    joined = totals.join(
-        before,
-        (F.col(PROJECT) == F.col("_p")) & (F.col("hour_start") == F.col("_next_hour")),
-        "left",
-    )
-    previous = F.coalesce(F.col("_before"), F.lit(0).cast("bigint"))
-    return joined.select(
+    previous = F.coalesce(F.sum("total_hits").over(hour_before), F.lit(0).cast("bigint"))
+    return totals.select(
         PROJECT,
         FILE_NAME,
         "hour_start",

@@ -294,6 +294,31 @@ def test_per_group_top_k_limits_before_shuffle(spark, edge):
     assert "WindowGroupLimit" in plan
 
 
+def test_hourly_trend_adds_up_dumps_of_the_same_hour(spark):
+    from datetime import datetime, timezone
+
+    from pagetally.plans import hourly
+
+    loaded = spark.createDataFrame(
+        [("a", "en", "A", 5, 1), ("b", "en", "B", 7, 1), ("c", "en", "C", 4, 1), ("c", "de", "D", 1, 1)],
+        "file_name string, project_code string, page_title string, page_hits long, page_size long",
+    )
+    hour = datetime(2016, 1, 1, 0, tzinfo=timezone.utc)
+    dumps = spark.createDataFrame(
+        [("a", hour), ("b", hour), ("c", hour.replace(hour=1))], "file_name string, hour_start timestamp"
+    )
+    got = sorted(
+        (r.project_code, r.file_name, r.total_hits, r.previous_hits, r.change)
+        for r in hourly.hourly_trend(loaded, dumps).collect()
+    )
+    assert got == [
+        ("de", "c", 1, 0, 1),
+        ("en", "a", 5, 0, 5),
+        ("en", "b", 7, 0, 7),
+        ("en", "c", 4, 12, -8),
+    ]
+
+
 def test_hourly_trend_fills_missing_hours_with_zero(spark):
     from datetime import datetime, timezone
 
