@@ -96,6 +96,29 @@ def test_reconcile_matches_one_to_one(spark):
     assert setops.reconcile(left, left).count() == 0
 
 
+def _nulls_first(row: tuple) -> tuple:
+    """Sort key for rows that may hold nulls."""
+    return tuple((v is not None, v) for v in row)
+
+
+def test_reconcile_agrees_with_except_all_on_many_copies(spark):
+    # Row counts cross the chunk size of the copy step; nulls sit in both columns.
+    left_rows = [("a", 1)] * 9000 + [("b", 2)] * 3 + [(None, None)] * 2 + [("c", 7)]
+    right_rows = [("a", 1)] * 10 + [("b", 2)] * 5 + [(None, None)] + [("d", 8)] * 4097
+    schema = "project_code string, total_hits long"
+    left = spark.createDataFrame(left_rows, schema).repartition(3)
+    right = spark.createDataFrame(right_rows, schema).repartition(2)
+    expected = left.exceptAll(right).selectExpr("'left' AS side", "*").unionByName(
+        right.exceptAll(left).selectExpr("'right' AS side", "*")
+    )
+    got = setops.reconcile(left, right)
+    assert got.columns == ["side", "project_code", "total_hits"]
+    assert sorted(map(tuple, got.collect()), key=_nulls_first) == sorted(
+        map(tuple, expected.collect()), key=_nulls_first
+    )
+    assert got.count() == 8990 + 1 + 1 + 2 + 4097
+
+
 def test_clustered_layout_round_trip_and_skipping(spark, scratch, small_dir):
     pv = read_pageviews(spark, small_dir)
     path = os.path.join(scratch, "clustered")
