@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagetally.llm.hashbits import hash_bits, in_table
 from pagetally.llm.shingles import Words, mixed, shingle_hashes, split_words, word_hashes
 from pagetally.llm.tables import documents, kept
 from pagetally.sources.tables import read_table
@@ -25,7 +26,6 @@ from pagetally.sources.tables import read_table
 WINDOW = 8
 #: Words of a question that a document must hold, in place, to count.
 LEAST_WORDS = 13
-TABLE_BITS = 26
 
 NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen"
 UNITS = (
@@ -112,8 +112,7 @@ def windows(df: DataFrame, size: int, table: np.ndarray | None = None) -> DataFr
                     found = windows_of(own[a:b], template[a:b], slot[a:b], size)
                     at = np.arange(len(found))
                     if bits is not None:
-                        place = found >> np.uint64(64 - TABLE_BITS)
-                        at = np.flatnonzero((bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+                        at = np.flatnonzero(in_table(bits, found))
                     if len(at):
                         out["id"].append(np.full(len(at), batch["id"][row].as_py()))
                         out["at"].append(at)
@@ -127,15 +126,6 @@ def windows(df: DataFrame, size: int, table: np.ndarray | None = None) -> DataFr
     return df.where("id is not null").mapInArrow(run, "id long, at long, words long, window long, slots array<long>")
 
 
-def hash_bits(hashes: DataFrame) -> np.ndarray:
-    """A table of 2**TABLE_BITS bits with a bit set for the leading bits of every window."""
-    place = F.shiftrightunsigned("window", 64 - TABLE_BITS)
-    filled = hashes.groupBy(F.shiftright(place, 3).alias("byte")).agg(F.bit_or(F.expr("shiftleft(1, cast(" + f"shiftrightunsigned(window, {64 - TABLE_BITS}) & 7 as int))")).alias("bits")).toPandas()
-    table = np.zeros(1 << (TABLE_BITS - 3), dtype=np.uint8)
-    table[filled["byte"].to_numpy(dtype=np.int64)] = filled["bits"].to_numpy(dtype=np.uint8)
-    return table
-
-
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents that hold a benchmark question: doc_id, item_id, matched_words, item_words, at_word, reworded.
 
@@ -148,7 +138,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, leas
     result. Other columns are ignored.
     """
     items = kept(windows(benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")), size), "benchmark-windows")
-    found = windows(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")), size, hash_bits(items))
+    found = windows(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")), size, hash_bits(items.select("window")))
     items = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item_words"), "window", F.col("slots").alias("asked"))
     matched = found.withColumnRenamed("id", "doc_id").join(items, "window").where(F.size("slots") == F.size("asked"))
     fills = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("asked").alias("asked"), F.col("slots").alias("slots")))))

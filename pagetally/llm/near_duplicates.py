@@ -5,13 +5,13 @@
 2. Every set gets ``bands * rows`` universal hash minima. Sets that agree on
    all minima of a band share a bucket.
 3. In each bucket all members are paired with one leader, which differs from
-   band to band. Pairs whose signatures agree well enough are confirmed on the
+   bucket to bucket. Pairs whose signatures agree well enough are confirmed on the
    full sets, and the confirmed links give components.
 4. Buckets whose members still lie in several components are searched in full,
    block against block, for pairs between components; those are confirmed in
    the same way. No partner is capped, so no link between buckets' members is
    lost; at similarity 0.75 the default signature misses a pair with
-   probability (1 - 0.75**5)**50, about one in a million.
+   probability (1 - 0.75**5)**40, about two in 100,000.
 """
 
 from __future__ import annotations
@@ -24,29 +24,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import components
+from pagetally.llm.hashbits import hash_bits, in_table
 from pagetally.llm.shingles import shingle_hashes, shingle_sets
 from pagetally.llm.tables import documents, kept
 
-BANDS = 50
+BANDS = 40
 ROWS = 5
 BLOCK = 400
-LEADERS = 8
-
-
-def signature(shingles: np.ndarray, hashes: int) -> np.ndarray:
-    """Minima of ``hashes`` multiply-and-add hash functions over a set, 32 bits each."""
-    draws = np.random.default_rng(7).integers(0, 1 << 32, size=(2, hashes), dtype=np.uint32)
-    factors, offsets = (draws[0] | np.uint32(1))[:, None], draws[1][:, None]
-    values = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(hashes, 0xFFFFFFFF, dtype=np.uint32)
-    for i in range(0, len(values), 2048):
-        np.minimum(least, (factors * values[None, i : i + 2048] + offsets).min(axis=1), out=least)
+#: Orders of the documents by which buckets choose their leaders.
+LEADERS = 3
+
+
+def signature(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Minima of multiply-and-add hash functions over a set, 32 bits each."""
+    values = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    least = np.full(len(factors), 0xFFFFFFFF, dtype=np.uint32)
+    # As many values at a time as stay in a processor's cache.
+    for i in range(0, len(values), 256):
+        hashed = factors * values[i : i + 256]
+        hashed += offsets
+        np.minimum(least, hashed.min(axis=0), out=least)
     return least
 
 
 def sketch(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
     """Per row: doc_id, n_shingles, a 128-bit key of the set, its band keys and signature bytes."""
 
+    draws = np.random.default_rng(7).integers(0, 1 << 32, size=(2, bands * rows), dtype=np.uint32)
+    factors, offsets = draws[0] | np.uint32(1), draws[1]
+    # The band's number is part of its key.
+    numbers = np.arange(bands, dtype=np.uint64)[:, None]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = {name: [] for name in ("n", "key_a", "key_b", "bands", "bytes")}
@@ -55,9 +63,9 @@ def sketch(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
                 out["key_a"].append(int(found.sum(dtype=np.uint64).view(np.int64)))
                 out["key_b"].append(int((found * (found | np.uint64(1))).sum(dtype=np.uint64).view(np.int64)))
                 if len(found):
-                    least = signature(found, bands * rows)
-                    keys = [shingle_hashes(band, rows)[0] for band in least.reshape(bands, rows).astype(np.uint64)]
-                    out["bands"].append(np.array(keys, dtype=np.uint64).view(np.int64))
+                    least = signature(found, factors, offsets)
+                    minima = np.hstack([numbers, least.reshape(bands, rows).astype(np.uint64)])
+                    out["bands"].append(shingle_hashes(minima.ravel(), rows + 1)[:: rows + 1].view(np.int64))
                     out["bytes"].append((least >> np.uint32(8)).astype(np.uint8).tobytes())
                 else:
                     out["bands"].append(None)
@@ -85,7 +93,17 @@ def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = kept(full_sets(docs.join(ids, "doc_id", "left_semi"), shingle), "sets")
+    table = pairs.sparkSession.sparkContext.broadcast(hash_bits(ids.select(F.xxhash64("doc_id").alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def wanted(hashes):
+        import pandas as pd
+
+        return pd.Series(in_table(table.value, hashes.to_numpy()))
+
+    # The table keeps most texts out of the shuffle of the exact join.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").where(wanted(F.xxhash64("doc_id")))
+    sets = kept(full_sets(texts.join(ids, "doc_id", "left_semi"), shingle), "sets")
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -104,6 +122,21 @@ def alike(least: float):
     return agree
 
 
+def entries_in(sets: DataFrame, table: np.ndarray) -> DataFrame:
+    """node, band and key of the sets' bands whose keys are in a table of hash bits."""
+    known = sets.sparkSession.sparkContext.broadcast(table)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["bands"].flatten().to_numpy()
+            found = np.flatnonzero(in_table(known.value, keys))
+            bands = len(keys) // max(len(batch), 1)
+            columns = [batch["node"].to_numpy()[found // max(bands, 1)], found % max(bands, 1), keys[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "band", "key"])
+
+    return sets.select("node", "bands").mapInArrow(run, "node long, band long, key long")
+
+
 def between_components(members: DataFrame, least: float, bands: int, rows: int) -> DataFrame:
     """Pairs (a, b) from different components of a bucket whose signatures agree.
 
@@ -114,7 +147,7 @@ def between_components(members: DataFrame, least: float, bands: int, rows: int)
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
     packed = members.groupBy("band", "key", block).agg(F.sort_array(F.collect_list(F.struct("node", "component", "bytes"))).alias("m"))
     left = packed.select("band", "key", F.col("block").alias("i"), F.col("m").alias("left"))
-    right = packed.select("band", "key", F.col("block").alias("j"), F.col("m").alias("right"))
+    right = packed.select("key", F.col("block").alias("j"), F.col("m").alias("right"))
 
     def side(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         values = column[i].values
@@ -138,7 +171,7 @@ def between_components(members: DataFrame, least: float, bands: int, rows: int)
                     b.append(np.maximum(found, node))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a), pa.int64()), pa.array(np.concatenate(b), pa.int64())], names=["a", "b"])
 
-    met = left.join(right, ["band", "key"]).where("i <= j").select("band", "i", "j", "left", "right")
+    met = left.join(right, "key").where("i <= j").select("band", "i", "j", "left", "right")
     return met.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -159,10 +192,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     linked = rows_of.where("doc_id is not null and n_shingles > 0")
     sets = kept(linked.groupBy("key_a", "key_b", "n_shingles").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"), F.first("bytes").alias("bytes")), "distinct-sets")
 
-    entries = sets.select("node", F.posexplode("bands").alias("band", "key"))
-    order = F.xxhash64("node", F.col("band") % LEADERS)
-    buckets = entries.groupBy("band", "key").agg(F.count("*").alias("n"), F.min(F.struct(order, "node"))["node"].alias("leader")).where("n > 1")
-    shared = kept(entries.join(buckets, ["band", "key"]), "buckets")
+    leader = F.min_by("node", F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))).alias("leader")
+    buckets = kept(sets.select("node", F.explode("bands").alias("key")).groupBy("key").agg(F.count("*").alias("n"), leader).where("n > 1"), "buckets")
+    shared = kept(entries_in(sets, hash_bits(buckets.select("key"))).join(buckets, "key"), "entries")
 
     signs = sets.select("node", "bytes")
     pairs = shared.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -171,8 +203,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     groups = kept(components(links), "groups")
 
     labelled = shared.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = labelled.join(mixed, ["band", "key"], "left_semi").join(signs, "node")
+    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    members = labelled.join(mixed, "key", "left_semi").join(signs, "node")
     more = kept(confirmed(kept(between_components(members, least, bands, rows), "pairs"), docs, shingle, percent), "links")
     if not more.isEmpty():
         groups = kept(components(links.union(more)), "groups")
