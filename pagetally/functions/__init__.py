@@ -1,29 +0,0 @@
-"""Column expressions for log lines and page titles."""
-
-from pagetally.functions.text import (
-    FIELD_PATTERN,
-    IMAGE_SUFFIXES,
-    INTEGER_PATTERN,
-    WHITESPACE_CLASS,
-    is_image_title,
-    line_fields,
-    lower_title,
-    parse_integer,
-    split_title,
-    strip_non_alnum,
-    title_terms,
-)
-
-__all__ = [
-    "FIELD_PATTERN",
-    "IMAGE_SUFFIXES",
-    "INTEGER_PATTERN",
-    "WHITESPACE_CLASS",
-    "is_image_title",
-    "line_fields",
-    "lower_title",
-    "parse_integer",
-    "split_title",
-    "strip_non_alnum",
-    "title_terms",
-]

@@ -13,12 +13,6 @@ from pyspark.sql import functions as F
 # White space that separates the fields of a log line: the characters Python's
 # str.split() splits on. U+0009-U+000D, U+001C-U+0020, U+0085, U+00A0, U+1680,
 # U+2000-U+200A, U+2028, U+2029, U+202F, U+205F and U+3000 (not U+200B).
-WHITESPACE_CLASS = (
-    r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
-
-# The same white space as code points, in order.
 WHITESPACE_CODE_POINTS = [
     0x09, 0x0A, 0x0B, 0x0C, 0x0D,
     0x1C, 0x1D, 0x1E, 0x1F, 0x20,
@@ -27,13 +21,16 @@ WHITESPACE_CODE_POINTS = [
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
 ]
 WHITESPACE_CHARS = "".join(chr(c) for c in WHITESPACE_CODE_POINTS)
+WHITESPACE_CLASS = "".join(rf"\x{{{c:x}}}" for c in WHITESPACE_CODE_POINTS)
 
 # A field is a maximal run of characters that are not white space.
 FIELD_PATTERN = "[^" + WHITESPACE_CLASS + "]+"
 
 # An integer field: optional sign, ASCII digits, single underscores only
-# between two digits (+7, -3, 007, 12_345). \z is the true end of the text.
-INTEGER_PATTERN = r"^[+-]?[0-9]+(?:_[0-9]+)*\z"
+# between two digits (+7, -3, 007, 12_345). \z is the true end of the text. The
+# repetition is possessive: Java matches it in a loop, not by recursion, so a
+# field of any length is safe.
+INTEGER_PATTERN = r"^[+-]?[0-9]+(?:_[0-9]+)*+\z"
 
 # Title suffixes that mark an image file, compared in lower case.
 IMAGE_SUFFIXES = (".jpg", ".png", ".gif")

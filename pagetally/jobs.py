@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetally.functions import text
 from pagetally.operators import aggregates, filters, ranking, setops, sketches
-from pagetally.plans import hourly, questions, reports, sql_forms
+from pagetally.plans import hourly, inspection, questions, reports, sql_forms
 from pagetally.schema import HITS, LOADED_COLUMNS, PROJECT, TITLE
-from pagetally.session import fresh_path
+from pagetally.session import fresh_path, shared_root
 from pagetally.sources import layout, logs
 from pagetally.sources.tables import read_dump_files, read_log_lines, read_pageviews
 
@@ -244,7 +244,7 @@ WHERE rank <= 10
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent terms, counted by a mergeable summary (error 0.001 N)."""
+    """The ten most frequent terms, counted approximately (error 0.001 N)."""
     terms = filters.filter_empty_terms(_pageviews(spark, data_dir))
     return sketches.approx_top_terms(terms, k=10, error=0.001)
 
@@ -513,14 +513,14 @@ SELECT hits_text, page_hits AS hits_value FROM parsed WHERE n_fields >= 3
 
 
 def cached_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records parsed once and held for reuse.
+    """Valid records parsed once, for any number of uses.
 
-    The returned DataFrame is persisted (memory, then disk); release it with
-    ``unpersist()`` after its last use. ``layout.kept`` does both for a block.
+    They are held in memory while a checkpoint of them is written to the shared
+    folder, then released; the result is served from that checkpoint.
     """
-    records = _records(spark, data_dir).persist()
-    records.count()
-    return records
+    shared_root(spark)
+    with layout.kept(_records(spark, data_dir)) as records:
+        return records.checkpoint(eager=True)
 
 
 CACHED_RECORDS_SQL = DROP_MALFORMED_SQL
@@ -656,3 +656,27 @@ SELECT 'left' AS side, * FROM (SELECT * FROM l EXCEPT ALL SELECT * FROM r)
 UNION ALL
 SELECT 'right' AS side, * FROM (SELECT * FROM r EXCEPT ALL SELECT * FROM l)
 """
+
+
+def log_file_report(spark: SparkSession, folder: str, output_path: str | None = None) -> DataFrame:
+    """The main report over a folder of log files, plain or compressed.
+
+    With ``output_path`` the five rows are also saved there.
+    """
+    shared_root(spark)
+    return reports.main_report(logs.read_log_text(spark, folder), output_path)
+
+
+def namespace_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and hits per title namespace within each project."""
+    return inspection.namespace_counts(_pageviews(spark, data_dir))
+
+
+def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest project, title and (project, hits) pair, to size partitions by."""
+    return inspection.skew_report(_pageviews(spark, data_dir))
+
+
+def dump_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid, malformed and repeated lines of every hourly dump."""
+    return inspection.dump_quality(read_log_lines(spark, data_dir), read_dump_files(spark, data_dir))

@@ -10,8 +10,8 @@ from pagetally.schema import HOME_PROJECT, PROJECT, TITLE
 
 # The image-suffix pattern in regex form: a literal dot, jpg, png or gif, then
 # the true end of the title (\z, not Java's $, which also matches before a
-# final line break).
-IMAGE_TITLE_REGEX = r"[.](jpg|png|gif)\z"
+# final line break). Only the 26 letters of ASCII have a second case in it.
+IMAGE_TITLE_REGEX = r"(?-u)[.](jpg|png|gif)\z"
 
 
 def filter_image_suffix(records: DataFrame) -> DataFrame:
@@ -20,8 +20,8 @@ def filter_image_suffix(records: DataFrame) -> DataFrame:
 
 
 def filter_title_regex(records: DataFrame, pattern: str = IMAGE_TITLE_REGEX) -> DataFrame:
-    """Rows whose title matches ``pattern`` anywhere, ignoring ASCII letter case."""
-    return records.where(F.col(TITLE).rlike("(?i)" + pattern))
+    """Rows whose title matches ``pattern`` anywhere, ignoring the case of all letters."""
+    return records.where(F.col(TITLE).rlike("(?iu)" + pattern))
 
 
 def filter_other_projects(records: DataFrame, home: str = HOME_PROJECT) -> DataFrame:

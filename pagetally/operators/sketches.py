@@ -1,114 +1,31 @@
-"""Frequent terms in memory far below the vocabulary: a mergeable Misra-Gries summary.
-
-A summary of capacity k keeps at most k (term, count) counters. Every counter
-undercounts its term by at most N / (k + 1), N being the number of
-occurrences summarised, and a term missing from the summary occurs at most
-that often. Summaries merge without losing the bound: add the counters, then
-subtract the (k + 1)-th largest count from all and drop the ones left at zero
-or below; each subtraction removes at least k + 1 times its amount from the
-total, so the subtractions add up to at most N / (k + 1).
-
-Each task summarises its own partition batch by batch (memory: k counters plus
-one Arrow batch), and the per-partition summaries are merged in a tree of
-grouped steps, ``fanout`` summaries at a time, so no task ever holds more than
-``fanout * k`` counters and nothing passes through the driver.
-"""
+"""Frequent terms in memory far below the vocabulary size."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "part long, term string, count long"
-
-
-def capacity_for(error: float) -> int:
-    """Counters needed so the undercount stays within ``error`` times N."""
-    return max(1, math.ceil(1.0 / error))
-
-
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction of a term -> count series to at most ``capacity`` counters."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
-
-def _merge(frames: list[pd.Series], capacity: int) -> pd.Series:
-    if not frames:
-        return pd.Series(dtype="int64")
-    total = pd.concat(frames).groupby(level=0, sort=False).sum()
-    return _shrink(total, capacity)
-
-
-def _summarise_partition(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
 
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            if batch.empty:
-                continue
-            counts = batch["term"].value_counts(sort=False)
-            summary = _merge([summary, counts], capacity)
-        part = TaskContext.get().partitionId()
-        yield pd.DataFrame(
-            {"part": part, "term": summary.index.astype(object), "count": summary.values.astype("int64")}
-        )
+def tracked_items(error: float) -> int:
+    """Items that ``approx_top_k`` must track for counts within ``error`` times N.
 
-    return summarise
-
-
-def _merge_group(capacity: int):
-    def merge(group: pd.DataFrame) -> pd.DataFrame:
-        counts = pd.Series(group["count"].values, index=group["term"].values)
-        merged = _merge([counts], capacity)
-        return pd.DataFrame(
-            {"part": group["part"].iloc[0], "term": merged.index.astype(object), "count": merged.values.astype("int64")}
-        )
-
-    return merge
-
-
-def _ship_by_value() -> None:
-    """Send this module's task functions with the job instead of by import name.
-
-    They need only pandas and PySpark, so executors run them even where this
-    package is not installed.
+    Its summary has a power of two of slots, at least 4/3 of the tracked items,
+    and errs by at most 3.5 / slots.
     """
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def frequent_terms(terms: DataFrame, capacity: int, fanout: int = 32) -> DataFrame:
-    """A Misra-Gries summary (term, count) of the ``term`` column, at most ``capacity`` rows."""
-    _ship_by_value()
-    partitions = max(1, terms.rdd.getNumPartitions())
-    summaries = terms.select("term").mapInPandas(_summarise_partition(capacity), SUMMARY_SCHEMA)
-    groups = partitions
-    while True:
-        summaries = summaries.withColumn("part", F.floor(F.col("part") / fanout).cast("long"))
-        summaries = summaries.groupBy("part").applyInPandas(_merge_group(capacity), SUMMARY_SCHEMA)
-        groups = math.ceil(groups / fanout)
-        if groups <= 1:
-            break
-    return summaries.select("term", "count")
+    return math.floor(0.75 * 2 ** math.ceil(math.log2(3.5 / error)))
 
 
 def approx_top_terms(terms: DataFrame, k: int = 10, error: float = 0.001) -> DataFrame:
     """The k most frequent terms with counts within ``error`` times N of the truth.
 
-    Ranked by estimated count descending, then term ascending.
+    Ranked by estimated count descending, then term ascending; all terms if
+    there are fewer than k.
     """
-    summary = frequent_terms(terms, capacity_for(error))
+    tracked = tracked_items(error)
+    # All frequent items the summary can report, so that ties at the end are cut in term order.
+    top = terms.agg(F.expr(f"approx_top_k(term, {tracked}, {tracked})").alias("top")).select(F.inline("top"))
     order = [F.desc("count"), F.asc("term")]
-    best = summary.orderBy(*order).limit(k)
+    best = top.select(F.col("item").alias("term"), "count").orderBy(*order).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "term", "count")

@@ -72,11 +72,3 @@ def top_k_titles_per_project(records: DataFrame, k: int = 3) -> DataFrame:
     )
     ranked = top_k_per_group(kept, [PROJECT], [F.desc(HITS), F.asc(TITLE)], k)
     return ranked.select(PROJECT, F.col("rank").cast("int").alias("rank"), TITLE, HITS)
-
-
-def image_flags(records: DataFrame) -> DataFrame:
-    """Records with two boolean columns: is_image and is_other_image."""
-    image = F.coalesce(is_image_title(TITLE), F.lit(False))
-    return records.withColumn("is_image", image).withColumn(
-        "is_other_image", image & is_other_project()
-    )

@@ -20,7 +20,7 @@ from pagetally.operators.aggregates import argmax_per_group, exact_sum, project_
 from pagetally.operators.filters import is_other_project
 from pagetally.operators.ranking import rows_tied_at_top, top_k_per_group
 from pagetally.plans.questions import TOP_PROJECTS_K, TOP_TERMS_K, top_projects, top_terms
-from pagetally.schema import FILE_NAME, HITS, PROJECT, SIZE, TITLE
+from pagetally.schema import FILE_NAME, HITS, PROJECT, RECORD_COLUMNS, SIZE, TITLE
 from pagetally.sources.layout import kept
 from pagetally.sources.logs import load_records
 
@@ -131,7 +131,20 @@ def answers_from_parts(
     return (
         _row(sizes, "Q1_page_size", _object_json(sizes), [])
         .unionByName(_row(images, "Q2_images", _object_json(images), []))
-        .unionByName(_row(terms.agg(_terms_array().alias("j")), "Q3_terms", F.col("j"), []))
+        .unionByName(_list_rows(terms, projects, best))
+    )
+
+
+def _size_and_image_rows(stats: DataFrame, keep: list[str]) -> DataFrame:
+    """The answers of Q1 and Q2 from each row of ``stats``, read once."""
+    both = [("Q1_page_size", _size_fields()), ("Q2_images", _image_fields())]
+    rows = [F.struct(F.lit(name).alias("query"), F.to_json(F.struct(*fields)).alias("result_json")) for name, fields in both]
+    return stats.select(*keep, F.inline(F.array(*rows)))
+
+
+def _list_rows(terms: DataFrame, projects: DataFrame, best: DataFrame) -> DataFrame:
+    return (
+        _row(terms.agg(_terms_array().alias("j")), "Q3_terms", F.col("j"), [])
         .unionByName(_row(projects.agg(_projects_array().alias("j")), "Q4_projects", F.col("j"), []))
         .unionByName(_row(best.agg(_top_titles_array().alias("j")), "Q5_top_title", F.col("j"), []))
     )
@@ -140,15 +153,10 @@ def answers_from_parts(
 def answer_questions(records: DataFrame) -> DataFrame:
     """The five questions over all ``records`` as rows of (query, result_json).
 
-    Q1 and Q2 share one aggregate pass; Spark reuses its exchange for both rows.
+    Q1 and Q2 come from the one row of one aggregate.
     """
-    stats = records.agg(*_stats_columns())
-    return answers_from_parts(
-        stats.select(*_size_fields()),
-        stats.select(*_image_fields()),
-        top_terms(records),
-        top_projects(records),
-        argmax_per_group(records),
+    return _size_and_image_rows(records.agg(*_stats_columns()), []).unionByName(
+        _list_rows(top_terms(records), top_projects(records), argmax_per_group(records))
     )
 
 
@@ -193,8 +201,7 @@ def answer_questions_per_group(records: DataFrame, groups: DataFrame, key: str =
         return _row(arrays, query, F.col("j"), [key])
 
     return (
-        _row(q1, "Q1_page_size", F.to_json(F.struct(*_size_fields())), [key])
-        .unionByName(_row(q1, "Q2_images", F.to_json(F.struct(*_image_fields())), [key]))
+        _size_and_image_rows(q1, [key])
         .unionByName(array_row(terms, "Q3_terms", _terms_array, "term"))
         .unionByName(array_row(projects, "Q4_projects", _projects_array, PROJECT))
         .unionByName(array_row(best, "Q5_top_title", _top_titles_array, PROJECT))
@@ -218,7 +225,7 @@ def main_report(lines: DataFrame, output_path: str | None = None) -> DataFrame:
     write is skipped and the answers are returned from a checkpoint in the
     shared checkpoint folder, so they outlive the released records.
     """
-    with kept(load_records(lines)) as records:
+    with kept(load_records(lines).select(*RECORD_COLUMNS)) as records:
         answers = with_titles(answer_questions(records))
         if output_path:
             return write_results_table(answers, output_path)

@@ -4,37 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from pagetally.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from pagetally.schema import HITS, RECORD_COLUMNS, SIZE
 
+TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in RECORD_COLUMNS])
 
-def read_delimited(
-    spark: SparkSession, path: str, schema: StructType | None = None, sampling_ratio: float = 1.0
-) -> DataFrame:
+
+def inferred_type(count: int, whole: int, numeric: int) -> str:
+    """The narrowest type that holds all ``count`` values of a column: bigint, double or string."""
+    return "bigint" if whole == count else "double" if numeric == count else "string"
+
+
+def read_delimited(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read ``project_code page_title page_hits page_size`` lines, one record each.
 
     Fields are taken verbatim: quoting is switched off, so a leading quote, a
-    backslash, a comma or an apostrophe stays part of the title. Columns are
-    named by position. Without ``schema`` the column types are inferred from the
-    data (one extra pass, or a sample with ``sampling_ratio`` < 1); passing the
-    known schema skips that pass, which is the right choice for large exports.
-    Integer columns always come back as bigint, text columns as string.
+    backslash, a comma or an apostrophe stays part of the title, and codes and
+    titles that look like numbers or dates stay text. Columns are named by
+    position. Without ``schema`` the types of the two count columns are inferred
+    from all their values in one extra pass (bigint for an empty export);
+    passing the known schema skips that pass, the right choice for large exports.
     """
-    reader = (
-        spark.read.option("sep", " ")
-        .option("header", "false")
-        .option("quote", "")
-        .option("escape", "")
-        .option("comment", "")
-        .option("mode", "PERMISSIVE")
-    )
-    if schema is None:
-        reader = reader.option("inferSchema", "true").option("samplingRatio", sampling_ratio)
-    else:
-        reader = reader.schema(schema)
-    raw = reader.csv(path)
-    named = raw.toDF(*RECORD_COLUMNS[: len(raw.columns)])
-    return named.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in RECORD_SCHEMA.fields]
-    )
+    reader = spark.read.option("sep", " ").option("header", "false").option("quote", "").option("escape", "").option("comment", "").option("mode", "PERMISSIVE")
+    if schema is not None:
+        return reader.schema(schema).csv(path)
+    texts = reader.schema(TEXT_SCHEMA).csv(path)
+    counts = texts.agg(*(f(c) for c in (HITS, SIZE) for f in (F.count, lambda c: F.count(F.col(c).try_cast("bigint")), lambda c: F.count(F.col(c).try_cast("double"))))).first()
+    types = {HITS: inferred_type(*counts[:3]), SIZE: inferred_type(*counts[3:])}
+    return texts.select(*(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in RECORD_COLUMNS))

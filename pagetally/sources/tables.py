@@ -34,19 +34,10 @@ def read_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines with the dump they came from: file_name, value.
 
-    Parsing lines costs far more than reading them, so a log stored in fewer
-    splits than the session has cores is spread over all cores first; a large
-    log already has more splits than cores and is read as it lies.
+    The log is read as it lies: each split is parsed where it is read, and no
+    raw line is shuffled.
     """
-    return spread_thin_input(read_table(spark, data_dir, PAGECOUNT_LINES))
-
-
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the default parallelism when it has fewer splits."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return read_table(spark, data_dir, PAGECOUNT_LINES)
 
 
 def read_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:

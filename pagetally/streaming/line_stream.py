@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from pagetally.functions.text import is_image_title, title_terms
 from pagetally.operators.aggregates import EXACT_SUM, best_row_key, exact_sum, safe_mean
 from pagetally.operators.filters import is_other_project
-from pagetally.schema import FILE_NAME, HITS, LINE_SCHEMA, LOADED_COLUMNS, PROJECT, SIZE, TITLE, VALUE
+from pagetally.schema import FILE_NAME, HITS, LINE_SCHEMA, LOADED_COLUMNS, PROJECT, RECORD_SCHEMA, SIZE, TITLE, VALUE
 from pagetally.sources.logs import VALID, load_records, parse_keeping_lines
 
 OUTCOME = "outcome"
@@ -72,6 +72,7 @@ def start_loading(
     lines their raw value, split into ``outcome=record`` and
     ``outcome=quarantine``.
     """
+    _ensure_folder(lines.sparkSession, sink)
     parsed = parse_keeping_lines(lines)
     rows = parsed.select(
         FILE_NAME,
@@ -89,15 +90,18 @@ def start_loading(
     return _trigger(writer, available_now).start()
 
 
+LOADED_SCHEMA = StructType([*LINE_SCHEMA.fields, *RECORD_SCHEMA.fields]).add(OUTCOME, "string")
+
+
 def read_loaded_records(spark: SparkSession, sink: str) -> DataFrame:
     """The records appended so far by ``start_loading``."""
-    rows = spark.read.parquet(sink)
+    rows = spark.read.schema(LOADED_SCHEMA).parquet(sink)
     return rows.where(F.col(OUTCOME) == RECORD).select(*LOADED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, sink: str) -> DataFrame:
     """The malformed lines set aside so far by ``start_loading``."""
-    rows = spark.read.parquet(sink)
+    rows = spark.read.schema(LOADED_SCHEMA).parquet(sink)
     return rows.where(F.col(OUTCOME) == QUARANTINE).select(FILE_NAME, VALUE)
 
 
@@ -153,27 +157,9 @@ def project_hits_updates(lines: DataFrame) -> DataFrame:
 PROJECT_HITS_SCHEMA = StructType().add(PROJECT, "string").add("total_hits", "long")
 
 
-def hourly_project_hits_updates(
-    lines: DataFrame, dumps: DataFrame | None = None, lateness: str | None = None
-) -> DataFrame:
-    """Running total hits per (dump, project); late lines update earlier dumps.
-
-    Without ``lateness`` no line is ever dropped and the state keeps every
-    (dump, project) total. A stream that runs for months can bound its state
-    instead: pass the dump list (file_name, hour_start) and an allowance such as
-    ``"6 hours"``. Lines are then joined with their dump's hour, a watermark
-    trails the latest hour by the allowance, and totals of hours behind it are
-    final and leave the state; lines for those hours, or for dumps not in the
-    list, are not counted.
-    """
-    records = records_of(lines)
-    if lateness is None:
-        return records.groupBy(FILE_NAME, PROJECT).agg(F.sum(HITS).alias("total_hits"))
-    if dumps is None:
-        raise ValueError("bounding the state by lateness needs the dump list with hour_start")
-    timed = records.join(dumps.select(FILE_NAME, "hour_start"), FILE_NAME).withWatermark("hour_start", lateness)
-    totals = timed.groupBy(FILE_NAME, "hour_start", PROJECT).agg(F.sum(HITS).alias("total_hits"))
-    return totals.select(FILE_NAME, PROJECT, "total_hits")
+def hourly_project_hits_updates(lines: DataFrame) -> DataFrame:
+    """Running total hits per (dump, project); late lines update earlier dumps, however late."""
+    return records_of(lines).groupBy(FILE_NAME, PROJECT).agg(F.sum(HITS).alias("total_hits"))
 
 
 HOURLY_PROJECT_HITS_SCHEMA = (

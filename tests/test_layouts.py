@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import as_bag, rows_of
@@ -34,7 +35,7 @@ def test_reading_one_project_prunes_folders(spark, scratch, small_dir):
     path = os.path.join(scratch, "layout")
     layout.write_by_project(read_pageviews(spark, small_dir), path)
     plan = layout.read_project(spark, path, "en")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(project_code" in plan
+    assert "PartitionFilters: [isnotnull(project_folder" in plan
 
 
 def test_delimited_round_trip_is_verbatim(spark, scratch):
@@ -88,6 +89,35 @@ def test_kept_releases_after_use(spark, small_dir):
     assert not held.is_cached
 
 
+def test_kept_leaves_records_that_others_hold(spark, small_dir):
+    pv = read_pageviews(spark, small_dir).persist()
+    with layout.kept(read_pageviews(spark, small_dir)) as held:
+        held.count()
+    assert pv.is_cached and pv.storageLevel.useMemory
+    pv.unpersist()
+
+
+def test_empty_and_null_codes_stay_apart(spark, scratch):
+    path = os.path.join(scratch, "layout")
+    rows = [("", "A", 1, 1), (None, "B", 2, 2), ("en", "C", 3, 3)]
+    layout.write_by_project(spark.createDataFrame(rows, RECORD_SCHEMA), path)
+    assert as_bag(rows_of(layout.read_by_project(spark, path))) == as_bag(rows)
+    assert rows_of(layout.read_project(spark, path, "")) == [rows[0]]
+    assert rows_of(layout.read_project(spark, path, None)) == [rows[1]]
+
+
+@pytest.mark.parametrize("title", ["007", "1e3", "TRUE", "2016-01-01"])
+def test_titles_of_an_export_stay_text(spark, scratch, title):
+    spark.createDataFrame([(f"en {title} 5 99999999999",)], "value string").write.text(os.path.join(scratch, "export"))
+    assert rows_of(delimited.read_delimited(spark, os.path.join(scratch, "export"))) == [("en", title, 5, 99999999999)]
+
+
+def test_empty_export_has_the_four_columns(spark, scratch):
+    spark.createDataFrame([], "value string").write.text(os.path.join(scratch, "export"))
+    got = delimited.read_delimited(spark, os.path.join(scratch, "export"))
+    assert got.schema == RECORD_SCHEMA and got.count() == 0
+
+
 def test_reconcile_matches_one_to_one(spark):
     left = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3)], "project_code string, total_hits long")
     right = spark.createDataFrame([("a", 1), ("b", 5), (None, 3)], "project_code string, total_hits long")

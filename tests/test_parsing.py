@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagetally.sources import logs
-from pagetally.sources.tables import spread_thin_input
+from pagetally.sources.tables import read_log_lines
 
 # The thirteen-line edge log: odd spacing, a tab, extra fields, a quote, a
 # signed count, an underscore group, and four lines that must be dropped.
@@ -147,11 +147,15 @@ def test_read_log_text_round_trip(spark, scratch):
     assert got == expected
 
 
-def test_spread_thin_input_keeps_rows(spark):
-    df = lines_df(spark, EDGE_LINES).coalesce(1)
-    spread = spread_thin_input(df)
-    assert spread.rdd.getNumPartitions() >= 1
-    assert sorted(spread.collect()) == sorted(df.collect())
+def test_raw_log_is_parsed_where_it_is_read(spark, small_dir):
+    plan = logs.load_records(read_log_lines(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_count_with_thousands_of_groups_is_one_malformed_line(spark):
+    # A made-up count, longer than any real one: it parses to null and harms no other line.
+    lines = lines_df(spark, ["en A 0" + "_1" * 50_000 + " 1", "en B 7 1"])
+    assert [r.page_title for r in logs.load_records(lines).collect()] == ["B"]
 
 
 def test_parse_plan_splits_each_line_once(spark):

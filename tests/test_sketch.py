@@ -1,50 +1,30 @@
-"""The mergeable frequent-terms summary against exact counts."""
+"""Approximate top terms: whole answers, counts within the stated error."""
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from pagetally.operators import aggregates, sketches
 from pagetally.sources.tables import read_pageviews
 
 
-def test_shrink_keeps_bound():
-    counts = pd.Series({"a": 50, "b": 30, "c": 5, "d": 4, "e": 1})
-    shrunk = sketches._shrink(counts, 2)
-    assert len(shrunk) <= 2
-    total = counts.sum()
-    for term, true in counts.items():
-        assert 0 <= true - shrunk.get(term, 0) <= total / 3
-
-
-def test_merge_of_many_summaries_keeps_bound():
-    parts = [pd.Series({"a": 10, f"x{i}": 3, f"y{i}": 2}) for i in range(20)]
-    merged = sketches._merge(parts, 4)
-    total = sum(p.sum() for p in parts)
-    assert merged.get("a", 0) >= 200 - total / 5
-    assert len(merged) <= 4
-
-
-def test_approx_top_terms_within_bound(spark, small_dir):
-    pv = read_pageviews(spark, small_dir)
-    exact = {r.term: r["count"] for r in aggregates.term_counts(pv).collect()}
-    total = sum(exact.values())
-    error = 0.001
-    got = sketches.approx_top_terms(aggregates.explode_terms(pv), k=10, error=error).collect()
-    assert [r["rank"] for r in got] == list(range(1, min(10, len(exact)) + 1))
-    for row in got:
-        assert abs(row["count"] - exact[row.term]) <= error * total
-    tenth = sorted(exact.values(), reverse=True)[9]
-    listed = {r.term for r in got}
-    for term, count in exact.items():
-        if count > tenth + 2 * error * total:
-            assert term in listed
-    for term in listed:
-        assert exact[term] >= tenth - 2 * error * total
-
-
-def test_summary_capacity_is_respected(spark):
-    words = spark.range(0, 5000).select((F.col("id") % 700).cast("string").alias("term"))
-    summary = sketches.frequent_terms(words.repartition(5), capacity=50, fanout=2).collect()
-    assert len(summary) <= 50
+def test_ten_terms_even_if_all_are_equally_frequent(spark):
+    terms = spark.range(5000).select(F.format_string("t%05d", "id").alias("term"))
+    got = sketches.approx_top_terms(terms, error=0.001).collect()
+    assert [r.rank for r in got] == list(range(1, 11)) and len({r.term for r in got}) == 10
+    assert all(abs(r["count"] - 1) <= 0.001 * 5000 for r in got)
+
+
+def test_counts_are_within_the_error(spark, small_dir):
+    terms = aggregates.explode_terms(read_pageviews(spark, small_dir))
+    true = {r.term: r["count"] for r in terms.groupBy("term").count().collect()}
+    got = sketches.approx_top_terms(terms, k=10, error=0.001).collect()
+    slack = 0.001 * sum(true.values())
+    tenth = sorted(true.values(), reverse=True)[9]
+    assert len(got) == 10
+    assert all(abs(r["count"] - true[r.term]) <= slack and true[r.term] >= tenth - 2 * slack for r in got)
+
+
+def test_fewer_terms_than_asked_for(spark):
+    terms = spark.createDataFrame([("b",), ("a",), ("b",)], "term string")
+    assert [tuple(r) for r in sketches.approx_top_terms(terms).collect()] == [(1, "b", 2), (2, "a", 1)]

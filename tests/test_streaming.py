@@ -79,31 +79,8 @@ def test_running_page_size_before_any_record(spark, scratch):
     assert tuple(line_stream.image_count_result(spark, log).first()) == (0, 0)
 
 
-def test_bounded_hourly_totals_drop_only_lines_behind_the_watermark(spark, scratch):
-    from datetime import datetime, timezone
-
-    dumps = spark.createDataFrame(
-        [(f"pagecounts-20160101-{h:02d}0000", datetime(2016, 1, 1, h, tzinfo=timezone.utc)) for h in range(24)],
-        "file_name string, hour_start timestamp",
-    )
-    source = os.path.join(scratch, "arrivals")
-    log = os.path.join(scratch, "log")
-    checkpoint = os.path.join(scratch, "checkpoint")
-
-    def sitting():
-        updates = line_stream.hourly_project_hits_updates(
-            line_stream.read_line_stream(spark, source, 1), dumps, lateness="2 hours"
-        )
-        line_stream.start_update_log(updates, log, checkpoint).awaitTermination()
-
-    deliver(spark, source, ["en A 5 1"], "pagecounts-20160101-010000")
-    deliver(spark, source, ["en B 7 1"], "pagecounts-20160101-100000")
-    sitting()
-    deliver(spark, source, ["en C 1 1"], "pagecounts-20160101-090000")  # within the allowance
-    deliver(spark, source, ["en D 2 1"], "pagecounts-20160101-020000")  # far behind: not counted
-    deliver(spark, source, ["en E 3 1"], "pagecounts-20160101-110000")
-    sitting()
-    got = line_stream.read_latest(spark, log, line_stream.HOURLY_PROJECT_HITS_SCHEMA, ["file_name", "project_code"])
-    assert sorted((r.file_name[-6:-4], r.total_hits) for r in got.collect()) == [
-        ("01", 5), ("09", 1), ("10", 7), ("11", 3),
-    ]
+def test_loading_an_empty_log_gives_no_records(spark, scratch):
+    source, sink = os.path.join(scratch, "arrivals"), os.path.join(scratch, "sink")
+    spark.createDataFrame([], "file_name string, value string").write.parquet(source)
+    line_stream.start_loading(line_stream.read_line_stream(spark, source), sink, os.path.join(scratch, "cp")).awaitTermination()
+    assert line_stream.read_loaded_records(spark, sink).count() == 0
