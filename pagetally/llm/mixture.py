@@ -97,7 +97,8 @@ def mixed(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float =
     targets = kept(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, copies), "targets")
     limits = thresholds(sized, targets).select(F.col("source").alias("t"), "copies", "below")
     limits = targets.join(limits, F.col("source").eqNullSafe(F.col("t")), "left").select(F.col("source").alias("s"), "source_size", "target", "copies", "below")
-    taken = F.coalesce(F.col("copies") + (F.col("place") < F.col("below")).cast("int"), F.lit(0)).cast("int")
+    # Documents without words fill no budget; they stop at ``copies`` like all others.
+    taken = F.least(F.coalesce(F.col("copies") + (F.col("place") < F.col("below")).cast("int"), F.lit(0)), F.lit(copies)).cast("int")
     return sized.join(limits, F.col("source").eqNullSafe(F.col("s"))).select("doc_id", "source", "size", "source_size", "target", taken.alias("copies"))
 
 

@@ -70,7 +70,7 @@ def nearest(vectors: DataFrame, k: int = 10, every: int = 100, reranked: float =
     usable = usable.where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
     drawn = [r.v for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).collect()]
     length = len(drawn[0]) if drawn else 0
-    pivots = np.array([v for v in drawn if len(v) == length]).reshape(-1, length)
+    pivots = np.array([v for v in drawn if len(v) == length])
     usable = usable.where(F.size("v") == length)
 
     def packed(rows: DataFrame, size: int, names: tuple[str, str]) -> DataFrame:
