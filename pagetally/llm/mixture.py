@@ -110,6 +110,7 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix holds them: rows left out, or repeated once per copy."""
-    found = mixed(docs).where("copies > 0").select(F.col("doc_id").alias("id"), "copies").distinct()
-    repeated = docs.join(found, F.col("doc_id").eqNullSafe(F.col("id")))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    found = mixed(docs).where("copies > 0").select(F.col("doc_id").alias("mixed_id"), F.sequence(F.lit(1), "copies").alias("mixed_copies")).distinct()
+    # Under a name of its own, so that no column of the documents is taken for it.
+    own = docs.select(F.col("doc_id").alias("own_id"), F.struct(*docs.columns).alias("own"))
+    return own.join(found, F.col("own_id").eqNullSafe(F.col("mixed_id"))).select("own", F.explode("mixed_copies")).select("own.*")
