@@ -8,8 +8,8 @@
    bucket to bucket. Pairs whose signatures agree well enough are confirmed on the
    full sets, and the confirmed links give components.
 4. Buckets whose members still lie in several components are searched in full,
-   block against block, for pairs between components; those are confirmed in
-   the same way. No partner is capped, so no link between buckets' members is
+   block against block, for links between components: signatures first, then
+   the full sets. No partner is capped, so no link between buckets' members is
    lost; at similarity 0.75 the default signature misses a pair with
    probability (1 - 0.75**5)**40, about two in 100,000.
 """
@@ -90,10 +90,9 @@ def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, found array<long>")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    table = pairs.sparkSession.sparkContext.broadcast(hash_bits(ids.select(F.xxhash64("doc_id").alias("hash"))))
+def sets_of(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """The full shingle sets of the documents in ``ids`` (doc_id, distinct)."""
+    table = ids.sparkSession.sparkContext.broadcast(hash_bits(ids.select(F.xxhash64("doc_id").alias("hash"))))
 
     @F.pandas_udf("boolean")
     def wanted(hashes):
@@ -103,7 +102,12 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
 
     # The table keeps most texts out of the shuffle of the exact join.
     texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").where(wanted(F.xxhash64("doc_id")))
-    sets = kept(full_sets(texts.join(ids, "doc_id", "left_semi"), shingle), "sets")
+    return kept(full_sets(texts.join(ids, "doc_id", "left_semi"), shingle), "sets")
+
+
+def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    sets = sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), docs, shingle)
     both = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x")), "a")
     both = both.join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y")), "b")
     shared = F.size(F.array_intersect("x", "y"))
@@ -137,41 +141,46 @@ def entries_in(sets: DataFrame, table: np.ndarray) -> DataFrame:
     return sets.select("node", "bands").mapInArrow(run, "node long, band long, key long")
 
 
-def between_components(members: DataFrame, least: float, bands: int, rows: int) -> DataFrame:
-    """Pairs (a, b) from different components of a bucket whose signatures agree.
+def between_components(members: DataFrame, least: float, bands: int, rows: int, percent: int) -> DataFrame:
+    """Links (a, b) between different components of a bucket.
 
-    ``members`` has band, key, node, component, bytes and the bucket's size n. A
-    bucket is cut into blocks of about BLOCK members; every two blocks meet in a
-    row of their own. A pair is reported in the first band that it shares.
+    ``members`` has band, key, node, component, bytes (the signature), found (the
+    full set), whether the node is in the bucket's main component, and how many
+    members are on its side of that divide. Each side is cut into blocks of about
+    BLOCK members, and every two blocks meet in a row of their own, except two of
+    the main component. Signatures decide which pairs are compared in full; a
+    pair is compared in the first band that it shares.
     """
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK)).alias("block")
-    packed = members.groupBy("band", "key", block).agg(F.sort_array(F.collect_list(F.struct("node", "component", "bytes"))).alias("m"))
-    left = packed.select("band", "key", F.col("block").alias("i"), F.col("m").alias("left"))
-    right = packed.select("key", F.col("block").alias("j"), F.col("m").alias("right"))
+    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("side") / BLOCK)).alias("block")
+    packed = members.groupBy("band", "key", "main", block).agg(F.collect_list(F.struct("node", "component", "bytes", "found")).alias("m"))
+    left = packed.where("not main").select("band", "key", F.col("block").alias("i"), F.col("m").alias("left"))
+    right = packed.select("key", "main", F.col("block").alias("j"), F.col("m").alias("right"))
 
-    def side(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def side(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         values = column[i].values
         signs = np.frombuffer(b"".join(values.field("bytes").to_pylist()), np.uint8).reshape(len(values), bands * rows)
-        return values.field("node").to_numpy(), values.field("component").to_numpy(), signs
+        return values.field("node").to_numpy(), values.field("component").to_numpy(), signs, [found.values.to_numpy() for found in values.field("found")]
+
+    def linked(x: np.ndarray, y: np.ndarray) -> bool:
+        shared = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * shared >= percent * (len(x) + len(y) - shared)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                band, same = batch["band"][i].as_py(), batch["i"][i] == batch["j"][i]
-                nodes, comps, signs = side(batch["left"], i)
-                others, other_comps, other_signs = side(batch["right"], i)
-                a, b = [], []
-                for node, comp, sign in zip(nodes, comps, signs):
+                band, same = batch["band"][i].as_py(), batch["same"][i].as_py()
+                others, other_comps, other_signs, other_sets = side(batch["right"], i)
+                links = []
+                for node, comp, sign, found in zip(*side(batch["left"], i)):
                     apart = np.flatnonzero((other_comps != comp) & ((others > node) | (not same)))
                     equal = other_signs[apart] == sign
                     apart, equal = (x[equal.mean(axis=1) >= least] for x in (apart, equal))
                     first = equal.reshape(-1, bands, rows).all(axis=2).argmax(axis=1)
-                    found = others[apart[first == band]]
-                    a.append(np.minimum(found, node))
-                    b.append(np.maximum(found, node))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a), pa.int64()), pa.array(np.concatenate(b), pa.int64())], names=["a", "b"])
+                    links += [(node, others[k]) for k in apart[first == band] if linked(found, other_sets[k])]
+                pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
 
-    met = left.join(right, "key").where("i <= j").select("band", "i", "j", "left", "right")
+    met = left.join(right, "key").where("main or i <= j").select("band", (~F.col("main") & (F.col("i") == F.col("j"))).alias("same"), "left", "right")
     return met.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -203,9 +212,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     groups = kept(components(links), "groups")
 
     labelled = shared.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = labelled.join(mixed, "key", "left_semi").join(signs, "node")
-    more = kept(confirmed(kept(between_components(members, least, bands, rows), "pairs"), docs, shingle, percent), "links")
+    parts = labelled.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
+    parts = parts.agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    main = F.col("component") == F.col("most.component")
+    members = labelled.join(parts, "key").select("band", "key", "node", "component", main.alias("main"), F.when(main, F.col("most.size")).otherwise(F.col("n") - F.col("most.size")).alias("side"))
+    members = kept(members.join(signs, "node"), "members")
+    full = sets_of(members.select(F.col("node").alias("doc_id")).distinct(), docs, shingle).withColumnRenamed("doc_id", "node")
+    more = kept(between_components(members.join(full, "node"), least, bands, rows, percent), "links")
     if not more.isEmpty():
         groups = kept(components(links.union(more)), "groups")
 
