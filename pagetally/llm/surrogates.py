@@ -54,7 +54,10 @@ def identity_of(kind: Column, entity: Column) -> Column:
 
 
 def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """A replacement of the same type: digits for digits, letters for letters."""
+    """A replacement of the same type: digits for digits, letters for letters.
+
+    Later attempts add letters to mail names and secrets, as few of their form may exist (``a@``, ``*****``).
+    """
     seed = F.concat_ws("\x1f", F.lit(key), kind, identity, attempt.cast("string"))
     noise = F.concat(*(F.sha2(F.concat(seed, F.lit(str(i))), 256) for i in range(4)))
     digits, letters = F.translate(noise, HEX, "0123456789270583"), F.translate(noise, HEX, "bcdfghjklmnprstv")
@@ -68,10 +71,12 @@ def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Colu
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
     octets = [(F.conv(F.substring(noise, 2 * i + 1, 2), 16, 10)) for i in range(3)]
+    more = F.right(letters, 2 * attempt)
     return (
-        # example.org and 10.x.x.x belong to nobody.
-        F.when(kind == "email", F.concat(same_shape(F.substring_index(identity, "@", 1)), F.lit("@example.org")))
-        .when(kind == "address", F.concat_ws(".", F.lit("10"), *octets))
+        # example.org and 240.0.0.0/4 belong to nobody.
+        F.when(kind == "email", F.concat(same_shape(F.substring_index(identity, "@", 1)), more, F.lit("@example.org")))
+        .when(kind == "address", F.concat_ws(".", 240 + F.conv(F.substring(noise, 7, 1), 16, 10).cast("int"), *octets))
+        .when(kind == "secret", F.concat(same_shape(identity), more))
         .when(kind == "access_key", F.concat(F.substring(identity, 1, 4), same_shape(F.substring(identity, 5, 16))))
         .otherwise(same_shape(identity))
     )

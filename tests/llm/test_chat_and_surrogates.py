@@ -39,7 +39,7 @@ def test_surrogates(spark):
     mails = [w.strip(",") for w in first if "@" in w]
     assert mails[0] == mails[1] and mails[0] in other + second
     assert [r.text for r in got[3:]] == ["nothing here, version 2.0 and 12 apples", None, ""]
-    addresses = {w for r in got for w in (r.text or "").split() if w.startswith("10.")}
+    addresses = {w for r in got for w in (r.text or "").split() if w.startswith("2") and w.count(".") == 3}
     assert len(addresses) == 2
     assert surrogates.without_personal_data(df.limit(0), "key").count() == 0
 
@@ -50,3 +50,10 @@ def test_colliding_surrogates_are_drawn_again(spark):
     got = surrogates.replacements(entities, "key").collect()
     values = {r.surrogate for r in got}
     assert len(got) == len(values) == 100 and not values & {r.identity for r in got}
+
+
+def test_forms_with_few_surrogates_find_one(spark):
+    few = [("secret", "********"), ("secret", "пароль!")] + [("email", f"a@host{i}.com") for i in range(60)]
+    got = surrogates.replacements(spark.createDataFrame(few, "kind string, identity string"), "key").collect()
+    values = {r.surrogate for r in got}
+    assert len(got) == len(values) == 62 and not values & {r.identity for r in got}
