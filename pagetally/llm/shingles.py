@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 
 FOLD = np.arange(256, dtype=np.uint8)
@@ -56,7 +56,8 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array) -> Iterator[Words]:
     """The words of all texts (null: none), about SLICE_BYTES of text at a time."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    # Only a batch with nulls has to be copied.
+    texts = (pc.fill_null(texts, "") if texts.null_count else texts).cast(pa.large_string())
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", dtype=np.uint8)
