@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagetally.functions import text
 from pagetally.operators import aggregates, filters, ranking, setops, sketches
-from pagetally.plans import hourly, inspection, questions, reports, sql_forms
+from pagetally.plans import hourly, inspection, pages, questions, reports, sql_forms
 from pagetally.schema import HITS, LOADED_COLUMNS, PROJECT, TITLE
 from pagetally.session import fresh_path, shared_root
 from pagetally.sources import layout, logs
@@ -680,3 +680,26 @@ def skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def dump_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, malformed and repeated lines of every hourly dump."""
     return inspection.dump_quality(read_log_lines(spark, data_dir), read_dump_files(spark, data_dir))
+
+
+def daily_page_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly dumps merged into a stored table with a row per day and page, read back."""
+    path = fresh_path(spark, "daily-pages")
+    pages.daily_page_totals(_records(spark, data_dir), read_dump_files(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+DAILY_PAGE_TOTALS_SQL = f"""
+WITH {DUCKDB_PARSED_LINES}
+SELECT CAST(d.hour_start AS DATE) AS day, r.project_code, r.page_title,
+       CAST(SUM(CAST(page_hits AS HUGEINT)) AS DECIMAL(38,0)) AS total_hits,
+       CAST(SUM(CAST(page_size AS HUGEINT)) AS DECIMAL(38,0)) AS total_size,
+       COUNT(DISTINCT r.file_name) AS dump_count
+FROM records r LEFT JOIN dump_files d ON r.file_name = d.file_name
+GROUP BY 1, 2, 3
+"""
+
+
+def merge_title_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total hits per page over pageviews, percent-encoded titles counted with their plain form."""
+    return pages.merge_title_spellings(_pageviews(spark, data_dir))
