@@ -76,7 +76,7 @@ def test_layout_splits_the_hot_project(spark, skewed, scratch):
     with fixed_partitions(spark, advisory="1k"):
         layout.write_by_project(skewed, path)
     files = [f for f in os.listdir(os.path.join(path, "project_folder=code-en")) if f.endswith(".parquet")]
-    copies = [f for f in os.listdir(os.path.join(path, "project_code=de")) if f.endswith(".parquet")]
+    copies = [f for f in os.listdir(os.path.join(path, "project_folder=code-de")) if f.endswith(".parquet")]
     assert len(files) >= 2 and len(copies) >= 2
     assert layout.read_by_project(spark, path).count() == skewed.count()
 
