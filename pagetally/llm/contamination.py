@@ -4,28 +4,35 @@ Texts become sequences of tokens in which numbers, units and names are typed
 placeholders (slots). Windows of tokens from the benchmark are looked up in all
 documents. A fixed-size table of hash bits, the same size for any benchmark,
 lets a scan of the documents drop nearly all other windows; the rest meet the
-benchmark's windows in a hash join. A match counts if its slots are filled
-consistently: one benchmark value always became the same value in the document,
-and different values stayed different.
+benchmark's windows in a hash join. Each document is then laid beside the
+questions it shares a window with, word by word. A match counts if its slots are
+filled consistently: one benchmark value always became the same value in the
+document, and different values stayed different.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm.hashbits import hash_bits, in_table
+from pagetally.llm.hashbits import hash_bits, in_table, likely_rows
 from pagetally.llm.shingles import Words, mixed, shingle_hashes, split_words, word_hashes
 from pagetally.llm.tables import documents, kept
 from pagetally.sources.tables import read_table
 
-WINDOW = 8
 #: Words of a question that a document must hold, in place, to count.
 LEAST_WORDS = 13
+#: So many words cut at one place have a part at least this long.
+WINDOW = (LEAST_WORDS + 1) // 2
+#: Words that may be put in or left out between two parts of one copy.
+GAP = 8
+#: Words in a row that count as such a part.
+SHORTEST = 3
 
 NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen"
 UNITS = (
@@ -43,12 +50,19 @@ SENTENCE_END = np.zeros(256, dtype=bool)
 SENTENCE_END[[ord(c) for c in ".!?:;"]] = True
 
 
+class Tokens(NamedTuple):
+    """The tokens of one text."""
+
+    own: np.ndarray  # hashes of the words
+    kind: np.ndarray  # 0 for a plain word, else the type of slot
+
+
 def hashes_of(words: str) -> np.ndarray:
     return word_hashes(next(split_words(pa.array([words]))))
 
 
-def canonical(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: its word (of ``words``), its own hash, its template hash, whether it is a slot.
+def canonical(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token: its word (of ``words``), its own hash, its type of slot (1 number, 2 unit, 3 name, else 0).
 
     Punctuation is no part of a token, and words of punctuation alone are none.
     """
@@ -61,7 +75,7 @@ def canonical(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     seen = np.concatenate([[0], np.cumsum(keep)])
     tokens = np.flatnonzero(seen[ends] > seen[starts])
     if not len(tokens):
-        return tokens, np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, bool)
+        return tokens, np.zeros(0, np.uint64), np.zeros(0, np.int64)
     own = word_hashes(words, keep)[tokens]
     first = np.flatnonzero(keep)[seen[starts[tokens]]]
     number = DIGIT[data[first]] | np.isin(own, hashes_of(NUMBER_WORDS))
@@ -77,81 +91,173 @@ def canonical(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     lone = capitals[ends[tokens]] - capitals[starts[tokens]] == 1
     name = (capital | accented)[first] & lone & (ends[tokens] - first > 2) & ~opens & ~number
 
-    template = own.copy()
-    for kind, marked in enumerate((number, unit, name), start=1):
-        template[marked] = mixed(np.array([kind], dtype=np.uint64))[0]
-    return tokens, own, template, number | unit | name
+    return tokens, own, np.select([number, unit, name], [1, 2, 3], 0)
+
 
+def fits(asked: np.ndarray, given: np.ndarray) -> np.ndarray:
+    """Whether words of the kinds ``given`` can fill slots of the kinds ``asked``."""
+    return (asked > 0) & (asked == given)
 
-def windows_of(own: np.ndarray, template: np.ndarray, slot: np.ndarray, size: int) -> np.ndarray:
-    """Hashes of all windows of one text: of the template, or of the words themselves if slots prevail."""
+
+def tokens_of(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
+    """The row number and tokens of each text that has any."""
+    for words in split_words(texts):
+        tokens, own, kind = canonical(words)
+        bounds = np.searchsorted(tokens, words.rows)
+        for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), start=words.first):
+            if a < b:
+                yield row, Tokens(own[a:b], kind[a:b])
+
+
+def windows_of(text: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows of one text and their first tokens: of the template, or of the words themselves if slots prevail."""
+    template = np.where(text.kind > 0, mixed(text.kind.astype(np.uint64)), text.own)
     found = shingle_hashes(template, size)
-    length = min(size, len(own))
-    filled = np.concatenate([[0], np.cumsum(slot)])
-    vague = 2 * (filled[length:] - filled[:-length]) > length if length else np.zeros(0, bool)
+    length = min(size, len(text.own))
+    filled = np.concatenate([[0], np.cumsum(text.kind > 0)])
+    vague = 2 * (filled[length:] - filled[:-length]) > length
     if vague.any():
-        found = np.where(vague, mixed(shingle_hashes(own, size)), found)
-    return found
+        found = np.where(vague, mixed(shingle_hashes(text.own, size)), found)
+    return found, np.arange(len(found))
 
 
 def windows(df: DataFrame, size: int, table: np.ndarray | None = None) -> DataFrame:
-    """Windows of ``df`` (id long, text): id, at (token number), words, window, slots (hashes of their values).
-
-    With ``table``, only windows whose bit is set in it.
-    """
+    """Distinct windows of the texts in ``df`` (id long, text): id, window. With ``table``, only those whose bit is set in it."""
     known = df.sparkSession.sparkContext.broadcast(table) if table is not None else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value if known else None
         for batch in batches:
-            for words in split_words(batch["text"]):
-                tokens, own, template, slot = canonical(words)
-                bounds = np.searchsorted(tokens, words.rows)
-                out = {name: [] for name in ("id", "at", "words", "window", "slots")}
-                for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), start=words.first):
-                    found = windows_of(own[a:b], template[a:b], slot[a:b], size)
-                    at = np.arange(len(found))
-                    if bits is not None:
-                        at = np.flatnonzero(in_table(bits, found))
-                    if len(at):
-                        out["id"].append(np.full(len(at), batch["id"][row].as_py()))
-                        out["at"].append(at)
-                        out["words"].append(np.full(len(at), b - a))
-                        out["window"].append(found[at].view(np.int64))
-                        out["slots"] += [own[a + i : min(a + i + size, b)][slot[a + i : min(a + i + size, b)]].view(np.int64) for i in at]
-                if out["id"]:
-                    columns = [pa.array(np.concatenate(out[name]), pa.int64()) for name in ("id", "at", "words", "window")]
-                    yield pa.RecordBatch.from_arrays([*columns, pa.array(out["slots"], pa.list_(pa.int64()))], names=list(out))
-
-    return df.where("id is not null").mapInArrow(run, "id long, at long, words long, window long, slots array<long>")
+            for row, text in tokens_of(batch["text"]):
+                found = windows_of(text, size)[0]
+                found = np.unique(found[in_table(known.value, found)] if known else found)
+                if len(found):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), batch["id"][row].as_py())), pa.array(found.view(np.int64))], names=["id", "window"])
+
+    return df.where("id is not null").mapInArrow(run, "id long, window long")
+
+
+def questions(benchmark: DataFrame) -> DataFrame:
+    """The tokens of each text in ``benchmark`` (id long, text): item_id, own, kind."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, text in tokens_of(batch["text"]):
+                values = [pa.array([x], pa.list_(pa.int64())) for x in (text.own.view(np.int64), text.kind.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(row, 1), *values], names=["item_id", "own", "kind"])
+
+    return benchmark.where("id is not null").mapInArrow(run, "item_id long, own array<long>, kind array<long>").distinct()
+
+
+class Run(NamedTuple):
+    """Words of a question that follow each other in a document too, slots perhaps with other values."""
+
+    item_at: int
+    at: int
+    size: int
+
+
+def runs_at(shift: int, item: Tokens, doc: Tokens) -> Iterator[Run]:
+    """Runs of SHORTEST words or more whose places in the two texts differ by ``shift``."""
+    first, last = max(0, -shift), min(len(item.own), len(doc.own) - shift)
+    same = item.own[first:last] == doc.own[first + shift : last + shift]
+    filled = same | fits(item.kind[first:last], doc.kind[first + shift : last + shift])
+
+    def stretches(marked: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(np.diff(np.concatenate([[0], marked.astype(np.int8), [0]]))).reshape(-1, 2)
+
+    for a, b in stretches(filled):
+        # Where changed slots prevail, only the unchanged words say something.
+        parts = [(a, b)] if 2 * same[a:b].sum() >= b - a else a + stretches(same[a:b])
+        yield from (Run(int(first + i), int(first + shift + i), int(j - i)) for i, j in parts if j - i >= min(SHORTEST, len(item.own)))
+
+
+def best_place(item: Tokens, doc: Tokens, shifts: np.ndarray, size: int, least: int) -> tuple[int, int, bool] | None:
+    """Where most words of a question stand with consistent slots: matched words, first word, whether reworded.
+
+    Runs make up one place if they have the same order in both texts, at most
+    GAP words were put in or left out between one and the next, and one of them
+    fills a window. A run shorter than a window must also lie within GAP words of
+    the next. Where two overlap, the later one counts from the end of the earlier.
+    """
+    near = np.unique(shifts[:, None] + np.arange(-GAP, GAP + 1))
+    runs = sorted(run for shift in near for run in runs_at(int(shift), item, doc))
+    if not runs:
+        return None
+    item_starts, starts, sizes = np.array(runs).T
+    moved, window = starts - item_starts, min(size, len(item.own))
+    total, before, cut = sizes.copy(), np.full(len(runs), -1), np.zeros(len(runs), dtype=int)
+    for k in range(1, len(runs)):
+        item_gap, gap = item_starts[k] - item_starts[:k] - sizes[:k], starts[k] - starts[:k] - sizes[:k]
+        over = np.maximum(-np.minimum(item_gap, gap), 0)
+        close = (np.abs(moved[:k] - moved[k]) <= GAP) & ((np.minimum(sizes[:k], sizes[k]) >= window) | (np.maximum(item_gap, gap) <= GAP))
+        joined = np.where(close & (over < sizes[k]), total[:k] + sizes[k] - over, 0)
+        j = int(joined.argmax())
+        if joined[j] > total[k]:
+            total[k], before[k], cut[k] = joined[j], j, over[j]
+    best, used = None, np.zeros(len(runs), dtype=bool)
+    for k in np.argsort(-total, kind="stable"):
+        if total[k] < max(least, best[0] if best else 0):
+            break
+        chain = []
+        while k >= 0 and not used[k]:
+            chain.append(k)
+            used[k] = True
+            k = before[k]
+        if not chain or sizes[chain].max() < window:
+            continue
+        cuts = [*cut[chain[:-1]], 0]
+        words = np.concatenate([np.arange(item_starts[i] + c, item_starts[i] + sizes[i]) for i, c in zip(chain, cuts)])
+        places = np.concatenate([np.arange(starts[i] + c, starts[i] + sizes[i]) for i, c in zip(chain, cuts)])
+        slot = item.kind[words] > 0
+        fills = np.unique(np.stack([item.own[words[slot]], doc.own[places[slot]]]), axis=1)
+        if len(words) >= least and fills.shape[1] == len(np.unique(fills[0])) == len(np.unique(fills[1])):
+            place = len(words), int(places.min()), bool((fills[0] != fills[1]).any())
+            best = max(best or place, place, key=lambda p: (p[0], -p[1]))
+    return best
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least_words: int = LEAST_WORDS) -> DataFrame:
     """Documents that hold a benchmark question: doc_id, item_id, matched_words, item_words, at_word, reworded.
 
     One row per document and question, for the place where most of it stands. A
-    question counts as held if ``least_words`` of its words (all, if it has
-    fewer) lie in windows that the document repeats in the same arrangement with
-    consistently filled slots; ``reworded`` says that slots have other values. A
-    text shorter than a window matches only a text of the same few words. Null
-    and empty texts and rows without an id match nothing. Repeated rows give one
-    result. Other columns are ignored.
+    question counts as held if the document repeats ``least_words`` of its words
+    (all, if it has fewer) in the same order, ``size`` of them without a break,
+    with few words put in or left out between the parts and with consistently
+    filled slots; ``reworded`` says that slots have other values. A text shorter
+    than a window matches only a text of the same few words. Null and empty texts
+    and rows without an id match nothing. Repeated rows give one result. Other
+    columns are ignored.
     """
-    items = kept(windows(benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string")), size), "benchmark-windows")
-    found = windows(docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string")), size, hash_bits(items.select("window")))
-    items = items.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), F.col("words").alias("item_words"), "window", F.col("slots").alias("asked"))
-    matched = found.withColumnRenamed("id", "doc_id").join(items, "window").where(F.size("slots") == F.size("asked"))
-    fills = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("asked").alias("asked"), F.col("slots").alias("slots")))))
-    places = matched.groupBy("doc_id", "item_id", "item_words", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.sort_array(F.collect_set("item_at")).alias("places"), F.min("at").alias("at_word"), fills.alias("fills")
-    )
-    # Windows overlap: each adds the words between its start and the next one's, at most its size.
-    steps = F.transform("places", lambda x, i: F.least(F.coalesce(F.get("places", i + 1) - x, F.lit(size)), F.lit(size)))
-    words = F.least(F.aggregate(steps, F.lit(0).cast("long"), lambda a, x: a + x), "item_words")
-    asked, given = F.col("fills.asked"), F.col("fills.slots")
-    consistent = (F.size("fills") == F.size(F.array_distinct(asked))) & (F.size("fills") == F.size(F.array_distinct(given)))
-    held = places.where(consistent).select("doc_id", "item_id", words.alias("matched_words"), "item_words", "at_word", F.exists("fills", lambda f: f["asked"] != f["slots"]).alias("reworded"))
-    held = held.where(F.col("matched_words") >= F.least(F.lit(least_words), "item_words"))
+    benchmark = benchmark.select(F.col("item_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    items = kept(windows(benchmark, size), "benchmark-windows")
+    found = windows(docs, size, hash_bits(items.select("window"))).withColumnRenamed("id", "doc_id")
+    pairs = kept(found.join(items.withColumnRenamed("id", "item_id"), "window").select("doc_id", "item_id").distinct(), "candidates")
+    asked = pairs.join(questions(benchmark), "item_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("item_id", "own", "kind")).alias("asked"))
+    texts = likely_rows(docs, "id", pairs.select("doc_id")).join(asked, "id").select("id", "text", "asked")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row, doc in tokens_of(batch["text"]):
+                hashes, at = windows_of(doc, size)
+                order = np.argsort(hashes, kind="stable")
+                hashes, at = hashes[order], at[order]
+                for asked in batch["asked"][row].values:
+                    own, kind = (asked[name].values.to_numpy() for name in ("own", "kind"))
+                    item = Tokens(own.view(np.uint64), kind)
+                    wanted, item_at = windows_of(item, size)
+                    low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
+                    shifts = [np.unique(at[a:b] - i) for a, b, i in zip(low, high, item_at) if a < b]
+                    least = min(least_words, len(own))
+                    place = best_place(item, doc, np.unique(np.concatenate(shifts)), size, least) if shifts else None
+                    if place:
+                        rows.append((batch["id"][row].as_py(), asked["item_id"].as_py(), place[0], len(own), *place[1:]))
+            if rows:
+                names = ["doc_id", "item_id", "matched_words", "item_words", "at_word", "reworded"]
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=names)
+
+    held = texts.mapInArrow(run, "doc_id long, item_id long, matched_words long, item_words long, at_word long, reworded boolean")
     best = held.groupBy("doc_id", "item_id").agg(F.max(F.struct("matched_words", -F.col("at_word"), "item_words", "at_word", "reworded")).alias("best"))
     return best.select("doc_id", "item_id", "best.matched_words", "best.item_words", "best.at_word", "best.reworded")
 

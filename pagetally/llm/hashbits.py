@@ -27,3 +27,16 @@ def in_table(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bits of 64-bit hashes are set."""
     place = hashes.view(np.uint64) >> np.uint64(64 - TABLE_BITS)
     return ((table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def likely_rows(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """``df`` without nearly all rows whose ``column`` (long) is not in ``ids`` (one column), for an exact join after it."""
+    table = df.sparkSession.sparkContext.broadcast(hash_bits(ids.select(F.xxhash64(ids.columns[0]).alias("hash"))))
+
+    @F.pandas_udf("boolean")
+    def wanted(hashes):
+        import pandas as pd
+
+        return pd.Series(in_table(table.value, hashes.to_numpy()))
+
+    return df.where(F.col(column).isNotNull()).where(wanted(F.xxhash64(column)))

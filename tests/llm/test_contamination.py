@@ -20,6 +20,21 @@ def test_copied_and_reworded_questions_are_found(spark):
     assert 3 not in found and 4 not in found and 6 not in found
 
 
+def test_copies_with_words_put_in_or_left_out_are_found(spark):
+    question = "Every evening the old keeper climbs the narrow stairs and lights the great lamp upstairs"
+    docs = [
+        (1, f"Before. {question.replace('narrow', 'very narrow')} After."),
+        (2, question.replace("the narrow", "the steep and rather narrow")),
+        (3, question.replace("old ", "")),
+        (4, "Every evening the old keeper climbs the narrow " + "word " * 40 + "stairs and lights the great lamp upstairs"),
+        (5, QUESTION.replace("Maria buys", "Elena buys").replace("apples to Peter", "red apples to Peter")),  # as in the first test, not the same question
+        (6, QUESTION.replace("Maria", "Elena").replace("apples to Peter", "red apples to Peter")),
+    ]
+    benchmark = spark.createDataFrame([(1, question), (2, QUESTION)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.matched_words, r.reworded) for r in contaminated(spark.createDataFrame(docs, "doc_id long, text string"), benchmark).collect()}
+    assert found == {(1, 1): (15, False), (2, 1): (15, False), (3, 1): (14, False), (6, 2): (len(QUESTION.split()), True)}
+
+
 def test_odd_rows(spark, odd_documents):
     benchmark = odd_documents.selectExpr("doc_id as item_id", "text", "key").where("item_id in (1, 4, 5, 7)")
     found = {(r.doc_id, r.item_id) for r in contaminated(odd_documents, benchmark).collect()}
