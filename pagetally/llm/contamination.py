@@ -46,63 +46,81 @@ LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 DIGIT = np.zeros(256, dtype=bool)
 DIGIT[48:58] = True
+CAPITAL = np.array([chr(c).isupper() for c in range(1 << 11)])
 SENTENCE_END = np.zeros(256, dtype=bool)
 SENTENCE_END[[ord(c) for c in ".!?:;"]] = True
 
 
+#: Kinds of tokens besides plain words (0). A capitalised word that opens a sentence may be a name.
+NUMBER, UNIT, NAME, OPENING = 1, 2, 3, 4
+
+
 class Tokens(NamedTuple):
     """The tokens of one text."""
 
     own: np.ndarray  # hashes of the words
-    kind: np.ndarray  # 0 for a plain word, else the type of slot
+    kind: np.ndarray  # 0 for a plain word
 
 
 def hashes_of(words: str) -> np.ndarray:
     return word_hashes(next(split_words(pa.array([words]))))
 
 
-def canonical(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per token: its word (of ``words``), its own hash, its type of slot (1 number, 2 unit, 3 name, else 0).
+def folded(texts: pa.Array) -> Words:
+    """The words of all ``texts`` without difference of case in any script, as one row."""
+    return next(split_words(pa.array([" ".join(text.casefold() for text in texts.to_pylist() if text)])))
 
-    Punctuation is no part of a token, and words of punctuation alone are none.
-    """
-    data, starts, ends = words.data, words.starts, words.ends
+
+def kept_bytes(data: np.ndarray) -> np.ndarray:
+    """Marks letters and digits."""
     keep = LETTER[data] | DIGIT[data]
     # Typographic quotes and dashes are three bytes that begin with E2 80.
     marks = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80)) if len(data) > 2 else np.zeros(0, dtype=int)
     for i in range(3):
         keep[marks + i] = False
+    return keep
+
+
+def canonical(words: Words, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per token: its word (of ``words``), its own hash, its kind.
+
+    Punctuation is no part of a token, and words of punctuation alone are none.
+    """
+    data, starts, ends = words.data, words.starts, words.ends
+    keep = kept_bytes(data)
     seen = np.concatenate([[0], np.cumsum(keep)])
     tokens = np.flatnonzero(seen[ends] > seen[starts])
     if not len(tokens):
         return tokens, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    own = word_hashes(words, keep)[tokens]
+    plain = folded(texts)
+    own = word_hashes(plain, kept_bytes(plain.data))[tokens]
     first = np.flatnonzero(keep)[seen[starts[tokens]]]
     number = DIGIT[data[first]] | np.isin(own, hashes_of(NUMBER_WORDS))
     after_number = np.concatenate([[False], number[:-1] & (np.diff(tokens) == 1)])
     unit = after_number & np.isin(own, hashes_of(UNITS))
 
-    capital = (data >= 65) & (data <= 90)
-    accented = np.concatenate([(data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E), [False]])
-    capitals = np.concatenate([[0], np.cumsum(capital | accented)])
+    # Letters of two bytes (110xxxxx 10xxxxxx) cover Latin, Greek and Cyrillic.
+    two = (data[:-1] >= 0xC2) & (data[:-1] <= 0xDF)
+    wide = two & CAPITAL[((data[:-1] & 0x1F).astype(np.int64) << 6) | (data[1:] & 0x3F)]
+    capital = ((data >= 65) & (data <= 90)) | np.concatenate([wide, [False]])
+    capitals = np.concatenate([[0], np.cumsum(capital)])
     lines = np.concatenate([[0], np.cumsum(data == 10)])
     before = np.maximum(tokens - 1, 0)
     opens = SENTENCE_END[data[ends[before] - 1]] | (lines[starts[tokens]] > lines[ends[before]]) | np.isin(tokens, words.rows)
     lone = capitals[ends[tokens]] - capitals[starts[tokens]] == 1
-    name = (capital | accented)[first] & lone & (ends[tokens] - first > 2) & ~opens & ~number
-
-    return tokens, own, np.select([number, unit, name], [1, 2, 3], 0)
+    name = capital[first] & lone & (ends[tokens] - first > 2) & ~number
+    return tokens, own, np.select([number, unit, name & ~opens, name], [NUMBER, UNIT, NAME, OPENING], 0)
 
 
 def fits(asked: np.ndarray, given: np.ndarray) -> np.ndarray:
     """Whether words of the kinds ``given`` can fill slots of the kinds ``asked``."""
-    return (asked > 0) & (asked == given)
+    return (asked > 0) & (asked < OPENING) & ((asked == given) | ((asked == NAME) & (given == OPENING)))
 
 
 def tokens_of(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
     """The row number and tokens of each text that has any."""
     for words in split_words(texts):
-        tokens, own, kind = canonical(words)
+        tokens, own, kind = canonical(words, texts.slice(words.first, words.last - words.first))
         bounds = np.searchsorted(tokens, words.rows)
         for row, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), start=words.first):
             if a < b:
@@ -110,15 +128,31 @@ def tokens_of(texts: pa.Array) -> Iterator[tuple[int, Tokens]]:
 
 
 def windows_of(text: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows of one text and their first tokens: of the template, or of the words themselves if slots prevail."""
-    template = np.where(text.kind > 0, mixed(text.kind.astype(np.uint64)), text.own)
-    found = shingle_hashes(template, size)
-    length = min(size, len(text.own))
-    filled = np.concatenate([[0], np.cumsum(text.kind > 0)])
-    vague = 2 * (filled[length:] - filled[:-length]) > length
-    if vague.any():
-        found = np.where(vague, mixed(shingle_hashes(text.own, size)), found)
-    return found, np.arange(len(found))
+    """Hashes of all windows of one text and their first tokens.
+
+    Each window is read as its plain words, with slots for numbers and units, and
+    with slots for all capitalised words too, so that a copy may differ in case or
+    line breaks. A reading in which slots prevail says too little and is left out.
+    """
+    own, length = shingle_hashes(text.own, size), min(size, len(text.own))
+    found, places, fewer = [own], [np.arange(len(own))], np.zeros(len(own), dtype=int)
+    slots = np.minimum(text.kind, NAME)
+    for kinds in (np.where(slots < NAME, slots, 0), slots):
+        filled = np.concatenate([[0], np.cumsum(kinds > 0)])
+        filled = filled[length:] - filled[:-length]
+        new = np.flatnonzero((filled > fewer) & (2 * filled <= length))
+        if len(new):
+            found.append(shingle_hashes(np.where(kinds > 0, mixed(kinds.astype(np.uint64)), text.own), size)[new])
+            places.append(new)
+        fewer = filled
+    return np.concatenate(found), np.concatenate(places)
+
+
+def with_names(item: Tokens, names: np.ndarray) -> Tokens:
+    """``item`` with words that open a sentence taken as names if it or the table ``names`` has them as such, else as plain words."""
+    opening = item.kind == OPENING
+    named = np.isin(item.own, item.own[item.kind == NAME]) | in_table(names, item.own)
+    return Tokens(item.own, np.where(opening, np.where(named, NAME, 0), item.kind))
 
 
 def windows(df: DataFrame, size: int, table: np.ndarray | None = None) -> DataFrame:
@@ -233,7 +267,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, leas
     items = kept(windows(benchmark, size), "benchmark-windows")
     found = windows(docs, size, hash_bits(items.select("window"))).withColumnRenamed("id", "doc_id")
     pairs = kept(found.join(items.withColumnRenamed("id", "item_id"), "window").select("doc_id", "item_id").distinct(), "candidates")
-    asked = pairs.join(questions(benchmark), "item_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("item_id", "own", "kind")).alias("asked"))
+    asked_items = kept(questions(benchmark), "questions")
+    # Words that the benchmark writes as names within sentences, and nowhere as plain words.
+    spoken = asked_items.select(F.explode(F.arrays_zip("own", "kind")).alias("word")).groupBy("word.own").agg(F.max(F.col("word.kind") == NAME).alias("name"), F.min("word.kind").alias("least"))
+    listed = spoken.where(F.col("name") & (F.col("least") > 0)).select("own")
+    asked = pairs.join(asked_items, "item_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("item_id", "own", "kind")).alias("asked"))
+    listed = docs.sparkSession.sparkContext.broadcast(hash_bits(listed))
     texts = likely_rows(docs, "id", pairs.select("doc_id")).join(asked, "id").select("id", "text", "asked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +289,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, leas
                     low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
                     shifts = [np.unique(at[a:b] - i) for a, b, i in zip(low, high, item_at) if a < b]
                     least = min(least_words, len(own))
-                    place = best_place(item, doc, np.unique(np.concatenate(shifts)), size, least) if shifts else None
+                    place = best_place(with_names(item, listed.value), doc, np.unique(np.concatenate(shifts)), size, least) if shifts else None
                     if place:
                         rows.append((batch["id"][row].as_py(), asked["item_id"].as_py(), place[0], len(own), *place[1:]))
             if rows:

@@ -17,6 +17,7 @@ def test_copied_and_reworded_questions_are_found(spark):
     got = contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, QUESTION), (8, None), (None, "x")], "item_id long, text string"))
     found = {r.doc_id: (r.item_id, r.reworded) for r in got.collect()}
     assert found[1] == (7, False) and found[2] == (7, True)
+    assert found[5] == (7, False)
     assert 3 not in found and 4 not in found and 6 not in found
 
 
@@ -35,6 +36,18 @@ def test_copies_with_words_put_in_or_left_out_are_found(spark):
     assert found == {(1, 1): (15, False), (2, 1): (15, False), (3, 1): (14, False), (6, 2): (len(QUESTION.split()), True)}
 
 
+def test_case_line_breaks_and_opening_names_do_not_hide_a_copy(spark):
+    german = "Am Morgen kauft Frau Müller in der Großen Straße zwölf Äpfel und gibt ihrem Bruder Jörg davon fünf Stück"
+    russian = "Каждое утро Мария покупает на рынке двенадцать яблок и отдаёт пять из них своему брату Петру у дома"
+    opening = "Tom has 3 apples. Tom buys 4 more apples at the shop. How many apples does Tom have now?"
+    listed = "Kim owns 7 old boats. Kim sells 2 of the boats to a friend. How many boats are left?"
+    texts = [german, russian, opening, listed, "On Sunday we visit Kim"]
+    docs = [(1, german.upper()), (1, german.lower()), (2, russian.upper()), (1, german.replace(" ", "\n")), (3, opening.replace("Tom", "Ben")), (3, opening.lower().replace("3", "8")), (4, listed.replace("Kim", "Ann"))]
+    benchmark = spark.createDataFrame(list(enumerate(texts, start=1)), "item_id long, text string")
+    got = contaminated(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(docs)], "doc_id long, text string"), benchmark).collect()
+    assert {r.doc_id: (r.item_id, r.matched_words == r.item_words, r.reworded) for r in got} == {i: (item, True, i > 3) for i, (item, _) in enumerate(docs)}
+
+
 def test_odd_rows(spark, odd_documents):
     benchmark = odd_documents.selectExpr("doc_id as item_id", "text", "key").where("item_id in (1, 4, 5, 7)")
     found = {(r.doc_id, r.item_id) for r in contaminated(odd_documents, benchmark).collect()}
