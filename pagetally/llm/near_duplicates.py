@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import components
-from pagetally.llm.hashbits import hash_bits, in_table
+from pagetally.llm.hashbits import hash_bits, in_table, likely_rows
 from pagetally.llm.shingles import shingle_hashes, shingle_sets
 from pagetally.llm.tables import documents, kept
 
@@ -92,16 +92,8 @@ def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
 
 def sets_of(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
     """The full shingle sets of the documents in ``ids`` (doc_id, distinct)."""
-    table = ids.sparkSession.sparkContext.broadcast(hash_bits(ids.select(F.xxhash64("doc_id").alias("hash"))))
-
-    @F.pandas_udf("boolean")
-    def wanted(hashes):
-        import pandas as pd
-
-        return pd.Series(in_table(table.value, hashes.to_numpy()))
-
-    # The table keeps most texts out of the shuffle of the exact join.
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").where(wanted(F.xxhash64("doc_id")))
+    # Most texts stay out of the shuffle of the exact join.
+    texts = likely_rows(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
     return kept(full_sets(texts.join(ids, "doc_id", "left_semi"), shingle), "sets")
 
 
@@ -144,22 +136,23 @@ def entries_in(sets: DataFrame, table: np.ndarray) -> DataFrame:
 def between_components(members: DataFrame, least: float, bands: int, rows: int, percent: int) -> DataFrame:
     """Links (a, b) between different components of a bucket.
 
-    ``members`` has band, key, node, component, bytes (the signature), found (the
-    full set), whether the node is in the bucket's main component, and how many
-    members are on its side of that divide. Each side is cut into blocks of about
-    BLOCK members, and every two blocks meet in a row of their own, except two of
-    the main component. Signatures decide which pairs are compared in full; a
-    pair is compared in the first band that it shares.
+    ``members`` has band, key, node, component, bytes (the signature), bands (all
+    its band keys), found (the full set), whether the node is in the bucket's main
+    component, and how many members are on its side of that divide. Each side is
+    cut into blocks of about BLOCK members, and every two blocks meet in a row of
+    their own, except two of the main component. Signatures decide which pairs are
+    compared in full; a pair is compared in the first band whose key it shares.
     """
     block = F.pmod(F.xxhash64("node"), F.ceil(F.col("side") / BLOCK)).alias("block")
-    packed = members.groupBy("band", "key", "main", block).agg(F.collect_list(F.struct("node", "component", "bytes", "found")).alias("m"))
+    packed = members.groupBy("band", "key", "main", block).agg(F.collect_list(F.struct("node", "component", "bytes", "bands", "found")).alias("m"))
     left = packed.where("not main").select("band", "key", F.col("block").alias("i"), F.col("m").alias("left"))
     right = packed.select("key", "main", F.col("block").alias("j"), F.col("m").alias("right"))
 
-    def side(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    def side(column: pa.Array, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
         values = column[i].values
         signs = np.frombuffer(b"".join(values.field("bytes").to_pylist()), np.uint8).reshape(len(values), bands * rows)
-        return values.field("node").to_numpy(), values.field("component").to_numpy(), signs, [found.values.to_numpy() for found in values.field("found")]
+        keys = values.field("bands").flatten().to_numpy().reshape(len(values), bands)
+        return values.field("node").to_numpy(), values.field("component").to_numpy(), signs, keys, [found.values.to_numpy() for found in values.field("found")]
 
     def linked(x: np.ndarray, y: np.ndarray) -> bool:
         shared = len(np.intersect1d(x, y, assume_unique=True))
@@ -169,13 +162,12 @@ def between_components(members: DataFrame, least: float, bands: int, rows: int,
         for batch in batches:
             for i in range(len(batch)):
                 band, same = batch["band"][i].as_py(), batch["same"][i].as_py()
-                others, other_comps, other_signs, other_sets = side(batch["right"], i)
+                others, other_comps, other_signs, other_keys, other_sets = side(batch["right"], i)
                 links = []
-                for node, comp, sign, found in zip(*side(batch["left"], i)):
+                for node, comp, sign, keys, found in zip(*side(batch["left"], i)):
                     apart = np.flatnonzero((other_comps != comp) & ((others > node) | (not same)))
-                    equal = other_signs[apart] == sign
-                    apart, equal = (x[equal.mean(axis=1) >= least] for x in (apart, equal))
-                    first = equal.reshape(-1, bands, rows).all(axis=2).argmax(axis=1)
+                    apart = apart[(other_signs[apart] == sign).mean(axis=1) >= least]
+                    first = (other_keys[apart] == keys).argmax(axis=1)
                     links += [(node, others[k]) for k in apart[first == band] if linked(found, other_sets[k])]
                 pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
@@ -216,7 +208,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     parts = parts.agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
     main = F.col("component") == F.col("most.component")
     members = labelled.join(parts, "key").select("band", "key", "node", "component", main.alias("main"), F.when(main, F.col("most.size")).otherwise(F.col("n") - F.col("most.size")).alias("side"))
-    members = kept(members.join(signs, "node"), "members")
+    members = kept(members.join(sets.select("node", "bytes", "bands"), "node"), "members")
     full = sets_of(members.select(F.col("node").alias("doc_id")).distinct(), docs, shingle).withColumnRenamed("doc_id", "node")
     more = kept(between_components(members.join(full, "node"), least, bands, rows, percent), "links")
     if not more.isEmpty():

@@ -4,7 +4,7 @@ import random
 import re
 
 from pagetally.llm.components import components
-from pagetally.llm.near_duplicates import near_duplicates, one_per_group
+from pagetally.llm.near_duplicates import between_components, near_duplicates, one_per_group
 
 
 def brute_force(texts: dict[int, str]) -> dict[int, tuple[int, int]]:
@@ -34,6 +34,14 @@ def test_groups_equal_brute_force(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_a_pair_is_compared_where_it_shares_a_bucket(spark):
+    # The signature bytes of band 0 agree by chance, its keys do not: the pair meets in band 1 alone.
+    members = [(1, 77, node, node, b"ab", [node, 77], [5, 6, 7], node == 1, 1) for node in (1, 2)]
+    columns = "band long, key long, node long, component long, bytes binary, bands array<long>, found array<long>, main boolean, side long"
+    got = between_components(spark.createDataFrame(members, columns), least=0.5, bands=2, rows=1, percent=75)
+    assert [tuple(r) for r in got.collect()] == [(1, 2)]
+
+
 def test_odd_rows(spark, odd_documents):
     got = sorted((tuple(r) for r in near_duplicates(odd_documents).collect()), key=repr)
     groups = {doc: (component, kept) for doc, _, component, kept in got}
