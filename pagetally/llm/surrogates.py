@@ -31,7 +31,7 @@ PATTERNS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
     "card": r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?<=(?:password|passwd|secret|api_key|token) ?[=:] ?[\"']?)(?=[^\s\"'])[^\s\"']{6,200}",
+    "secret": r"(?<=[=: \"'])(?=[^\s\"'])(?<=(?i:password|passwd|secret|api_key|token) ?[=:] ?[\"']?)[^\s\"']{6,}+",
     "name": r"(?<!\p{L})(?:" + "|".join(n for group in NAMES for n in group.split()) + r")(?!\p{L})",
 }
 ENTITY = "|".join(PATTERNS.values())
@@ -54,7 +54,7 @@ def identity_of(kind: Column, entity: Column) -> Column:
 
 
 def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
-    """A replacement of the same type: digits for digits, letters for letters.
+    """A replacement of the same type: digits for digits, Latin letters for letters of any script.
 
     Later attempts add letters to mail names and secrets, as few of their form may exist (``a@``, ``*****``).
     """
@@ -66,7 +66,7 @@ def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Colu
         def one(c: Column, i: Column) -> Column:
             at = F.pmod(i, F.lit(256)) + 1
             letter = F.substring(letters, at, F.lit(1))
-            return F.when(c.rlike("[0-9]"), F.substring(digits, at, F.lit(1))).when(c.rlike("[a-z]"), letter).when(c.rlike("[A-Z]"), F.upper(letter)).otherwise(c)
+            return F.when(c.rlike(r"\p{Nd}"), F.substring(digits, at, F.lit(1))).when(c.rlike(r"\p{Lu}"), F.upper(letter)).when(c.rlike(r"[\p{L}\p{M}]"), letter).otherwise(c)
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 

@@ -44,6 +44,16 @@ def test_surrogates(spark):
     assert surrogates.without_personal_data(df.limit(0), "key").count() == 0
 
 
+def test_secrets_are_replaced_whole(spark):
+    # Made-up secrets: keywords in capitals, a value of 900 letters, a Cyrillic one.
+    secrets = ["kq7Zr81m", "eyJh" + "bGciOiJ9" * 112, "Парольтайна"]
+    docs = [(1, f'TOKEN = "{secrets[0]}" end'), (2, f"Token: {secrets[1]} end"), (3, f"password={secrets[2]} end")]
+    got = {r.doc_id: r.text for r in surrogates.without_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
+    assert got[1].startswith('TOKEN = "') and got[1].endswith('" end') and secrets[0] not in got[1]
+    assert "GciOiJ9" not in got[2] and len(got[2]) == len(docs[1][1])
+    assert got[3].isascii() and got[3].endswith(" end")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Two-digit identities have so few surrogates of their form that many collide at first.
     entities = spark.createDataFrame([("card", f"{i:03d}") for i in range(0, 300, 3)], "kind string, identity string")
