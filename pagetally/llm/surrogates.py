@@ -24,6 +24,10 @@ NAMES = (
     "Александр Алексей Андрей Борис Владимир Дмитрий Иван Михаил Николай Павел Сергей Юрий",
 )
 
+GIVEN = "|".join(n for group in NAMES for n in group.split())
+TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа"
+CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]{1,40}"
+
 #: One pattern for each type; the first that fits decides. The replaced part is what the pattern matches.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}",
@@ -32,7 +36,9 @@ PATTERNS = {
     "card": r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
     "secret": r"(?<=[=: \"'])(?=[^\s\"'])(?<=(?i:password|passwd|secret|api_key|token) ?[=:] ?[\"']?)[^\s\"']{6,}+",
-    "name": r"(?<!\p{L})(?:" + "|".join(n for group in NAMES for n in group.split()) + r")(?!\p{L})",
+    "name": rf"(?<!\p{{L}})(?:{GIVEN})(?!\p{{L}})",
+    # Up to two capitalised words after a title or a listed given name.
+    "surname": rf"(?<= )(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{GIVEN}) (?:{CAPITALISED} )?){CAPITALISED}(?<!['’-])",
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -41,8 +47,9 @@ HEX = "0123456789abcdef"
 
 def kind_of(entity: Column) -> Column:
     """The first type whose pattern matches the whole of a found entity; secrets match none."""
-    found = F.lit("secret")
-    for kind in reversed([k for k in PATTERNS if k != "secret"]):
+    # Alone, a surname has no title or given name before it.
+    found = F.when(entity.rlike(rf"\A{CAPITALISED}\z"), "surname").otherwise("secret")
+    for kind in reversed([k for k in PATTERNS if k not in ("secret", "surname")]):
         found = F.when(entity.rlike(rf"\A(?:{PATTERNS[kind]})\z"), kind).otherwise(found)
     return found
 
@@ -70,12 +77,16 @@ def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Colu
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
+    # Consonants and vowels in turn.
+    consonants, vowels = F.translate(noise, HEX, "bdfgklmnprstvwzh"), F.translate(noise, HEX, "aeiouaeiouaeioua")
+    spoken = F.initcap(F.concat(*(F.substring(x, 2 * i + j, 1) for i in range(1, 5) for j, x in enumerate((consonants, vowels))), F.right(consonants, attempt)))
     octets = [(F.conv(F.substring(noise, 2 * i + 1, 2), 16, 10)) for i in range(3)]
     more = F.right(letters, 2 * attempt)
     return (
         # example.org and 240.0.0.0/4 belong to nobody.
         F.when(kind == "email", F.concat(same_shape(F.substring_index(identity, "@", 1)), more, F.lit("@example.org")))
         .when(kind == "address", F.concat_ws(".", 240 + F.conv(F.substring(noise, 7, 1), 16, 10).cast("int"), *octets))
+        .when(kind == "surname", spoken)
         .when(kind == "secret", F.concat(same_shape(identity), more))
         .when(kind == "access_key", F.concat(F.substring(identity, 1, 4), same_shape(F.substring(identity, 5, 16))))
         .otherwise(same_shape(identity))

@@ -54,6 +54,14 @@ def test_secrets_are_replaced_whole(spark):
     assert got[3].isascii() and got[3].endswith(" end")
 
 
+def test_names_are_found_by_what_stands_before_them(spark):
+    docs = [(1, "Maria Keller met Dr. Fatima Rahmani and Frau Müller."), (2, "Then Peter Keller left; Иван Петров stayed. New York is far.")]
+    got = {r.doc_id: r.text for r in surrogates.without_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
+    assert not any(name in " ".join(got.values()) for name in ("Maria", "Keller", "Fatima", "Rahmani", "Müller", "Peter", "Иван", "Петров"))
+    assert got[1].split()[1] == got[2].split()[2]
+    assert " met Dr. " in got[1] and " and Frau " in got[1] and got[2].endswith(" stayed. New York is far.")
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Two-digit identities have so few surrogates of their form that many collide at first.
     entities = spark.createDataFrame([("card", f"{i:03d}") for i in range(0, 300, 3)], "kind string, identity string")
