@@ -7,6 +7,10 @@ executors, with no Python per row.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,6 +71,24 @@ def parse_integer(field: Column | str) -> Column:
     )
 
 
+@cache
+def foreign_digits() -> tuple[str, str]:
+    """The decimal digits of all scripts but ASCII (category Nd), and the ASCII digit that each stands for."""
+    digits = [c for c in map(chr, range(0x80, sys.maxunicode + 1)) if unicodedata.category(c) == "Nd"]
+    return "".join(digits), "".join(str(unicodedata.decimal(c)) for c in digits)
+
+
+def parse_count(field: Column | str) -> Column:
+    """``parse_integer`` that takes decimal digits of any script, also mixed (５, ١٢).
+
+    Superscripts and other numerals that are not decimal digits stay invalid.
+    Only fields that plain digits do not explain are translated.
+    """
+    text = _col(field)
+    foreign = F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, *foreign_digits()))
+    return F.coalesce(parse_integer(text), parse_integer(foreign))
+
+
 def _keep_only(text: Column, runs: str) -> Column:
     """``text`` with every character outside the ``runs`` pattern deleted.
 

@@ -40,11 +40,17 @@ def _duckdb_int(field: str) -> str:
     )
 
 
+def _duckdb_count(field: str) -> str:
+    """The same for counts of page records, which take the decimal digits of any script."""
+    digits, plain = text.foreign_digits()
+    return _duckdb_int(f"translate({field}, '{digits}', '{plain}')")
+
+
 DUCKDB_PARSED_LINES = f"""
 parsed AS (
   SELECT file_name, value, x[1] AS project_code, x[2] AS page_title,
-         {_duckdb_int('x[3]')} AS page_hits, {_duckdb_int('x[4]')} AS page_size,
-         len(x) AS n_fields, x[3] AS hits_text
+         {_duckdb_count('x[3]')} AS page_hits, {_duckdb_count('x[4]')} AS page_size,
+         len(x) AS n_fields, x[3] AS hits_text, {_duckdb_int('x[3]')} AS hits_value
   FROM (SELECT file_name, value, regexp_extract_all(value, '{DUCKDB_FIELD}') AS x
         FROM pagecount_lines)
 ),
@@ -508,7 +514,7 @@ def parse_integer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PARSE_INTEGER_SQL = f"""
 WITH {DUCKDB_PARSED_LINES}
-SELECT hits_text, page_hits AS hits_value FROM parsed WHERE n_fields >= 3
+SELECT hits_text, hits_value FROM parsed WHERE n_fields >= 3
 """
 
 

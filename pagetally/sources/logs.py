@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.functions.text import line_fields, parse_integer
+from pagetally.functions.text import line_fields, parse_count, parse_integer
 from pagetally.schema import FILE_NAME, HITS, PROJECT, SIZE, TITLE, VALUE
 
 _FIELDS = "_fields"
@@ -27,8 +27,8 @@ def _record_fields() -> list[Column]:
     return [
         F.get(_FIELDS, 0).alias(PROJECT),
         F.get(_FIELDS, 1).alias(TITLE),
-        parse_integer(F.get(_FIELDS, 2)).alias(HITS),
-        parse_integer(F.get(_FIELDS, 3)).alias(SIZE),
+        parse_count(F.get(_FIELDS, 2)).alias(HITS),
+        parse_count(F.get(_FIELDS, 3)).alias(SIZE),
     ]
 
 
@@ -48,7 +48,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
 
     ``lines`` has a ``value`` column and optionally ``file_name``. project_code
     and page_title are the first two fields verbatim; page_hits and page_size
-    are the third and fourth when they spell a 64-bit integer.
+    are the third and fourth when they spell a 64-bit integer in the decimal
+    digits of any script.
     """
     keep = [FILE_NAME] if FILE_NAME in lines.columns else []
     return _fields(lines, keep).select(*keep, _one_row(*_record_fields()))

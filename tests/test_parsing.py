@@ -103,6 +103,15 @@ def test_count_field_integers(spark, text, value):
     assert [(r.hits_text, r.hits_value) for r in rows] == [(text, value)]
 
 
+@pytest.mark.parametrize(
+    "text, value",
+    [("７", 7), ("+１_２", 12), ("-١٢", -12), ("1٢３", 123), ("𝟙𝟘", 10), ("12_345", 12345), ("²", None), ("Ⅷ", None), ("五", None), ("١_", None), ("１.５", None), ("９２２３３７２０３６８５４７７５８０８", None)],
+)
+def test_records_take_decimal_digits_of_any_script(spark, text, value):
+    rows = logs.parse_records(lines_df(spark, [f"en Page {text} 1", f"en Page 1 {text}"])).collect()
+    assert [(r.page_hits, r.page_size) for r in rows] == [(value, 1), (1, value)]
+
+
 def test_count_fields_skips_short_lines(spark):
     df = lines_df(spark, ["en Page", "", "en Page 5"])
     assert [(r.hits_text, r.hits_value) for r in logs.count_fields(df).collect()] == [("5", 5)]
