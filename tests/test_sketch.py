@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pagetally.operators import aggregates, sketches
 from pagetally.sources.tables import read_pageviews
 
 
-def test_ten_terms_even_if_all_are_equally_frequent(spark):
-    terms = spark.range(5000).select(F.format_string("t%05d", "id").alias("term"))
+@pytest.mark.parametrize("vocabulary", [5000, 50_000, 300_000])
+def test_ten_terms_even_if_all_are_equally_frequent(spark, vocabulary):
+    terms = spark.range(vocabulary).select(F.format_string("t%05d", "id").alias("term"))
     got = sketches.approx_top_terms(terms, error=0.001).collect()
     assert [r.rank for r in got] == list(range(1, 11)) and len({r.term for r in got}) == 10
-    assert all(abs(r["count"] - 1) <= 0.001 * 5000 for r in got)
+    assert all(abs(r["count"] - 1) <= 0.001 * vocabulary for r in got)
 
 
 def test_counts_are_within_the_error(spark, small_dir):
