@@ -54,8 +54,11 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
-def split_words(texts: pa.Array) -> Iterator[Words]:
-    """The words of all texts (null: none), about SLICE_BYTES of text at a time."""
+def split_words(texts: pa.Array, separates: np.ndarray = SPACE) -> Iterator[Words]:
+    """The words of all texts (null: none), about SLICE_BYTES of text at a time.
+
+    ``separates`` says of each of the 256 bytes whether it separates words.
+    """
     # Only a batch with nulls has to be copied.
     texts = (pc.fill_null(texts, "") if texts.null_count else texts).cast(pa.large_string())
     _, offsets, data = texts.buffers()
@@ -67,7 +70,7 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
         last = min(max(last, first + 1), len(texts))
         bounds = offsets[first : last + 1] - offsets[first]
         part = data[offsets[first] : offsets[last]]
-        space = SPACE[part]
+        space = separates[part]
         begins, finishes = ~space, ~space
         begins[1:] &= space[:-1]
         finishes[:-1] &= space[1:]
