@@ -13,10 +13,11 @@ the job returns; the tests run both and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagetally.functions import text
 from pagetally.operators import aggregates, filters, ranking, setops, sketches
-from pagetally.plans import hourly, inspection, pages, questions, reports, sql_forms
+from pagetally.plans import hourly, inspection, pages, periods, questions, repairs, reports, search, sql_forms, trends
 from pagetally.schema import HITS, LOADED_COLUMNS, PROJECT, TITLE
 from pagetally.session import fresh_path, shared_root
 from pagetally.sources import layout, logs
@@ -709,3 +710,122 @@ GROUP BY 1, 2, 3
 def merge_title_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total hits per page over pageviews, percent-encoded titles counted with their plain form."""
     return pages.merge_title_spellings(_pageviews(spark, data_dir))
+
+
+# -------------------------------------------------- repaired records and trends
+def repaired_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records without raised hits and repeated lines, stored as a table and read back."""
+    path = fresh_path(spark, "repaired")
+    repairs.repaired_records(read_log_lines(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+DUCKDB_REPAIRED = f"""{DUCKDB_PARSED_LINES},
+repaired AS (
+  SELECT file_name, project_code, page_title,
+         page_hits - CASE WHEN page_hits BETWEEN 4294967296 AND 8589934591 THEN 4294967296 ELSE 0 END AS page_hits,
+         page_size, page_hits BETWEEN 4294967296 AND 8589934591 AS corrected, copies
+  FROM (SELECT file_name, value, project_code, page_title, page_hits, page_size, COUNT(*) AS copies FROM parsed GROUP BY ALL)
+  WHERE project_code IS NOT NULL AND page_title IS NOT NULL AND page_hits IS NOT NULL AND page_size IS NOT NULL
+)"""
+
+REPAIRED_RECORDS_SQL = f"WITH {DUCKDB_REPAIRED}\nSELECT * FROM repaired"
+
+
+def trending_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour and project, the ten pages whose hits rose most above their level in the six hours before."""
+    return trends.trending_pages(repaired_records(spark, data_dir), read_dump_files(spark, data_dir))
+
+
+TRENDING_PAGES_SQL = f"""
+WITH {DUCKDB_REPAIRED},
+totals AS (
+  SELECT hour_start, project_code, page_title, SUM(CAST(page_hits AS HUGEINT)) AS hits
+  FROM repaired JOIN dump_files USING (file_name) GROUP BY ALL),
+logged AS (SELECT DISTINCT hour_start FROM totals),
+compared AS (
+  SELECT h.hour_start, COUNT(*) AS hours FROM logged h
+  JOIN range(1, 7) AS r(back) ON true JOIN logged b ON b.hour_start = h.hour_start - to_hours(r.back) GROUP BY 1),
+levels AS (
+  SELECT t.hour_start, t.project_code, t.page_title, t.hits, c.hours, COALESCE(SUM(b.hits), 0) AS before
+  FROM totals t JOIN compared c USING (hour_start)
+  LEFT JOIN totals b ON b.project_code = t.project_code AND b.page_title = t.page_title
+    AND b.hour_start IN (t.hour_start - INTERVAL 1 HOUR, t.hour_start - INTERVAL 2 HOUR, t.hour_start - INTERVAL 3 HOUR,
+                         t.hour_start - INTERVAL 4 HOUR, t.hour_start - INTERVAL 5 HOUR, t.hour_start - INTERVAL 6 HOUR)
+  GROUP BY ALL)
+SELECT hour_start, project_code,
+       CAST(row_number() OVER (PARTITION BY hour_start, project_code ORDER BY hits * hours - before DESC, page_title) AS INTEGER) AS rank,
+       page_title, CAST(hits AS DECIMAL(38, 0)) AS page_hits, CAST(before AS DOUBLE) / hours AS usual_hits
+FROM levels WHERE hits * hours > before QUALIFY rank <= 10
+"""
+
+
+def hits_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected hits of every project in the last six hours of the log, from the hours before them."""
+    return trends.hits_forecast(repaired_records(spark, data_dir), read_dump_files(spark, data_dir))
+
+
+HITS_FORECAST_SQL = f"""
+WITH {DUCKDB_REPAIRED},
+wanted AS (SELECT DISTINCT hour_start FROM dump_files ORDER BY hour_start DESC LIMIT 6),
+totals AS (
+  SELECT hour_start, project_code, SUM(CAST(page_hits AS HUGEINT)) AS hits
+  FROM repaired JOIN dump_files USING (file_name)
+  WHERE hour_start < (SELECT MIN(hour_start) FROM wanted) GROUP BY ALL),
+series AS (
+  SELECT p.project_code, h.hour_start, COALESCE(t.hits, 0) AS hits
+  FROM (SELECT DISTINCT project_code FROM totals) p CROSS JOIN (SELECT DISTINCT hour_start FROM totals) h
+  LEFT JOIN totals t ON t.project_code = p.project_code AND t.hour_start = h.hour_start),
+medians AS (SELECT project_code, GREATEST(median(CAST(hits AS DOUBLE)), 0) AS forecast_hits FROM series GROUP BY 1)
+SELECT hour_start, project_code, forecast_hits FROM wanted CROSS JOIN medians
+"""
+
+
+def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, distinct titles and median page size per project, for every UTC day and its quarters.
+
+    The dumps are summarised once, in a stored table; the periods are answered from that table alone.
+    """
+    path = fresh_path(spark, "summaries")
+    periods.dump_summaries(_records(spark, data_dir), read_dump_files(spark, data_dir)).write.parquet(path)
+    return periods.period_report(spark.read.parquet(path), periods.day_periods(F.col("hour_start")))
+
+
+# ------------------------------------------------------------ pages to look for
+def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project and first characters typed, the five most viewed titles that begin with them."""
+    return search.title_suggestions(_pageviews(spark, data_dir))
+
+
+DUCKDB_PAGE_TOTALS = """
+totals AS (
+  SELECT project_code, page_title, SUM(CAST(page_hits AS HUGEINT)) AS total_hits FROM pageviews
+  WHERE project_code IS NOT NULL AND page_title IS NOT NULL AND page_hits IS NOT NULL GROUP BY ALL)"""
+
+TITLE_SUGGESTIONS_SQL = f"""
+WITH {DUCKDB_PAGE_TOTALS},
+typed AS (
+  SELECT *, translate(array_to_string(list_slice(regexp_extract_all(page_title, '(?s).'), 1, n), ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS prefix
+  FROM totals JOIN range(1, 11) AS r(n) ON n <= len(regexp_extract_all(page_title, '(?s).')))
+SELECT project_code, prefix,
+       CAST(row_number() OVER (PARTITION BY project_code, prefix ORDER BY total_hits DESC, page_title) AS INTEGER) AS rank,
+       page_title, CAST(total_hits AS DECIMAL(38, 0)) AS total_hits
+FROM typed QUALIFY rank <= 5
+"""
+
+
+def cache_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest pages that together serve 80% of all hits."""
+    return pages.cache_plan(_pageviews(spark, data_dir))
+
+
+CACHE_PLAN_SQL = f"""
+WITH {DUCKDB_PAGE_TOTALS},
+ranked AS (
+  SELECT row_number() OVER w AS rank, project_code, page_title, total_hits, SUM(total_hits) OVER w AS running_hits
+  FROM totals WHERE total_hits > 0
+  WINDOW w AS (ORDER BY total_hits DESC, project_code, page_title ROWS UNBOUNDED PRECEDING))
+SELECT rank, project_code, page_title, CAST(total_hits AS DECIMAL(38, 0)) AS total_hits, CAST(running_hits AS DECIMAL(38, 0)) AS running_hits
+FROM ranked WHERE (running_hits - total_hits) * 100 < 80 * (SELECT SUM(total_hits) FROM totals WHERE total_hits > 0)
+"""

@@ -1,4 +1,4 @@
-"""Totals per page: one daily table from hourly dumps, and titles under one spelling."""
+"""Totals per page: one daily table from hourly dumps, titles under one spelling, and what a cache should hold."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.operators.aggregates import exact_sum
+from pagetally.operators.prefix import ranked_until
 from pagetally.schema import FILE_NAME, HITS, PROJECT, SIZE, TITLE
 
 SECONDS_PER_DAY = 86_400
@@ -13,6 +14,12 @@ SECONDS_PER_DAY = 86_400
 UNREADABLE = "�"
 
 
+def page_totals(records: DataFrame) -> DataFrame:
+    """Exact hits per page: project_code, page_title, total_hits. Rows with a null in any of the three are left out."""
+    whole = records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull() & F.col(HITS).isNotNull())
+    return whole.groupBy(PROJECT, TITLE).agg(exact_sum(HITS).alias("total_hits"))
+
+
 def daily_page_totals(records: DataFrame, dumps: DataFrame) -> DataFrame:
     """Hits, size and number of dumps per UTC day and page.
 
@@ -37,7 +44,17 @@ def plain_title(title: Column) -> Column:
 
 def merge_title_spellings(records: DataFrame) -> DataFrame:
     """Total hits per project and plain title, with the number of spellings that were logged."""
-    whole = records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull() & F.col(HITS).isNotNull())
-    spellings = whole.groupBy(PROJECT, TITLE).agg(exact_sum(HITS).alias("hits"))
+    spellings = page_totals(records).withColumnRenamed("total_hits", "hits")
     merged = spellings.groupBy(PROJECT, plain_title(F.col(TITLE)).alias(TITLE))
     return merged.agg(F.sum("hits").cast("decimal(38,0)").alias("total_hits"), F.count("*").alias("spelling_count"))
+
+
+def cache_plan(records: DataFrame, percent: int = 80) -> DataFrame:
+    """The fewest pages that together serve ``percent`` of all hits, most viewed first.
+
+    Ties go to the smallest project code, then title. Pages whose hits add up to
+    0 or less are left out everywhere.
+    """
+    viewed = page_totals(records).where("total_hits > 0")
+    plan = ranked_until(viewed, [F.desc("total_hits"), F.asc(PROJECT), F.asc(TITLE)], "total_hits", percent)
+    return plan.select("rank", PROJECT, TITLE, "total_hits", F.col("running").alias("running_hits"))

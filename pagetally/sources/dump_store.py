@@ -1,53 +1,44 @@
 """A stored table of page records in which whole hourly dumps can be replaced.
 
-Every load writes its records to a folder of its own and then lists the dumps it
-brings. A dump's records are those of the last load that lists it, so a
-republished dump takes the place of its earlier records while the files of all
-other dumps stay as they are. A load that breaks off has listed nothing: it is
-invisible and can simply be repeated. One load runs at a time.
+The table has one partition per dump. Loading republished dumps overwrites their
+partitions and no other (Spark's dynamic partition overwrite). A load that
+breaks off can be repeated; one load runs at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from pagetally.schema import FILE_NAME, LOADED_SCHEMA
-from pagetally.sources.logs import load_records, write_records
+from pagetally.schema import FILE_NAME, LOADED_COLUMNS, LOADED_SCHEMA, PROJECT
+from pagetally.sources.logs import load_records
+
+_FOLDER = "dump_folder"
+
 
-_LOAD = "load"
-_LISTED = StructType([StructField(FILE_NAME, StringType()), StructField(_LOAD, StringType())])
-_STORED = StructType([*LOADED_SCHEMA.fields, StructField(_LOAD, StringType())])
+def _laid_out(records: DataFrame):
+    """A writer of one partition per dump, large dumps in several files."""
+    # With a mark before it, an empty or numeric name is a folder name like any other.
+    return records.withColumn(_FOLDER, F.concat(F.lit("dump-"), FILE_NAME)).hint("rebalance", _FOLDER).write.partitionBy(_FOLDER)
 
 
 def create_store(lines: DataFrame, path: str) -> None:
     """A new store with the valid records of ``lines``; ``path`` must not hold one yet."""
-    _write_load(lines, lines.select(FILE_NAME), path, f"{0:010d}-first")
+    _laid_out(load_records(lines)).parquet(path)
 
 
 def replace_dumps(lines: DataFrame, dumps: DataFrame, path: str) -> None:
     """Put the valid records of ``lines`` in place of all stored records of ``dumps``.
 
-    ``dumps`` names the republished dumps in ``file_name``; one without lines is
+    ``dumps`` names the republished dumps in ``file_name``; one without valid lines is
     left without records. Lines of dumps that it does not name are ignored.
     """
-    last = lines.sparkSession.read.schema(_LISTED).parquet(f"{path}/dumps").agg(F.max(_LOAD)).first()[0]
-    number = int(last.split("-")[0]) + 1 if last else 1
-    # Loads sort by number; the rest keeps a repeated load apart from one that broke off.
-    load = f"{number:010d}-{uuid.uuid4().hex}"
-    _write_load(lines.join(dumps, FILE_NAME, "left_semi"), dumps.select(FILE_NAME), path, load)
+    records = load_records(lines.join(dumps, FILE_NAME, "left_semi")).select(LOADED_COLUMNS)
+    # One row without a record per dump: so even a dump without lines has a partition to overwrite the old one.
+    named = dumps.select(FILE_NAME).distinct()
+    _laid_out(records.unionByName(named, allowMissingColumns=True)).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """The stored records: file_name and the four record columns."""
-    current = spark.read.schema(_LISTED).parquet(f"{path}/dumps").groupBy(FILE_NAME).agg(F.max(_LOAD).alias(_LOAD))
-    stored = spark.read.schema(_STORED).parquet(f"{path}/records")
-    return stored.join(current, [FILE_NAME, _LOAD], "left_semi").drop(_LOAD)
-
-
-def _write_load(lines: DataFrame, dumps: DataFrame, path: str, load: str) -> None:
-    write_records(load_records(lines), f"{path}/records/{_LOAD}={load}")
-    dumps.distinct().coalesce(1).write.parquet(f"{path}/dumps/{_LOAD}={load}")
+    return spark.read.schema(LOADED_SCHEMA).parquet(path).where(F.col(PROJECT).isNotNull()).select(LOADED_COLUMNS)

@@ -43,15 +43,16 @@ def _one_row(*fields: Column) -> Column:
     return F.inline(F.array(F.struct(*fields)))
 
 
-def parse_records(lines: DataFrame) -> DataFrame:
+def parse_records(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per line: file_name and the four fields, null where invalid.
 
-    ``lines`` has a ``value`` column and optionally ``file_name``. project_code
+    ``lines`` has a ``value`` column and optionally ``file_name``; columns named
+    in ``keep`` stay, too. project_code
     and page_title are the first two fields verbatim; page_hits and page_size
     are the third and fourth when they spell a 64-bit integer in the decimal
     digits of any script.
     """
-    keep = [FILE_NAME] if FILE_NAME in lines.columns else []
+    keep = [c for c in lines.columns if c == FILE_NAME or c in keep]
     return _fields(lines, keep).select(*keep, _one_row(*_record_fields()))
 
 

@@ -14,7 +14,8 @@ Two kinds of output:
   it changed, tagged with its batch id, to an update log. The current result is
   the latest row per key (``read_latest``). A micro-batch replayed after a
   failure writes the same rows again, which that rule ignores, so nothing is
-  ever deleted or overwritten.
+  ever deleted or overwritten. ``write_snapshot`` stores the current result, from
+  which later reads go on.
 
 No watermark drops late lines: a line counts toward its own dump however late
 it arrives. State therefore grows with the keys (dumps x projects, or terms);
@@ -39,6 +40,7 @@ OUTCOME = "outcome"
 RECORD = "record"
 QUARANTINE = "quarantine"
 BATCH_ID = "batch_id"
+UPTO = "upto_batch"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -120,7 +122,7 @@ def start_update_log(
     spark = updates.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").parquet(log)
+        batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(BATCH_ID).parquet(log)
 
     _ensure_folder(spark, log)
     writer = (
@@ -131,13 +133,43 @@ def start_update_log(
     return _trigger(writer, available_now).start()
 
 
-def read_latest(spark: SparkSession, log: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current result of an update log: per key, the row of the latest batch."""
-    full = StructType([*schema.fields, *[f for f in _batch_field().fields]])
-    rows = spark.read.schema(full).parquet(log)
+def _snapshots(log: str) -> str:
+    return log.rstrip("/") + "-snapshots"
+
+
+def _changes(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """The newest snapshot of an update log, if any, and all rows that were logged after it."""
+    logged = spark.read.schema(StructType([*schema.fields, *_batch_field().fields])).parquet(log)
+    _ensure_folder(spark, _snapshots(log))
+    snapshots = spark.read.schema(StructType([*schema.fields, *_batch_field().fields]).add(UPTO, "long")).parquet(_snapshots(log))
+    newest = snapshots.agg(F.max(UPTO)).first()[0]
+    if newest is None:
+        return logged
+    return logged.where(F.col(BATCH_ID) > newest).unionByName(snapshots.where(F.col(UPTO) == newest).drop(UPTO))
+
+
+def write_snapshot(spark: SparkSession, log: str, schema: StructType, keys: list[str]) -> None:
+    """Store the current result of an update log, so that later reads skip the changes before it.
+
+    To be run now and then, while the stream is stopped. Nothing is deleted: the
+    folders of older batches (and snapshots) may be moved away afterwards.
+    """
+    latest = _latest(_changes(spark, log, schema), schema, keys).persist()
+    upto = latest.agg(F.max(BATCH_ID)).first()[0]
+    if upto is not None:
+        latest.withColumn(UPTO, F.lit(upto)).write.mode("append").partitionBy(UPTO).parquet(_snapshots(log))
+    latest.unpersist()
+
+
+def _latest(rows: DataFrame, schema: StructType, keys: list[str]) -> DataFrame:
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = rows.groupBy(*keys).agg(F.max(F.struct(BATCH_ID, *values)).alias("_l"))
-    return latest.select(*keys, *[F.col(f"_l.{v}").alias(v) for v in values])
+    return latest.select(*keys, *[F.col(f"_l.{v}").alias(v) for v in [*values, BATCH_ID]])
+
+
+def read_latest(spark: SparkSession, log: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The current result of an update log: per key, the row of the latest batch."""
+    return _latest(_changes(spark, log, schema), schema, keys).drop(BATCH_ID)
 
 
 def _batch_field() -> StructType:

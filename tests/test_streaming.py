@@ -56,6 +56,30 @@ def test_running_hourly_totals_include_late_lines(spark, scratch):
     assert as_bag(rows_of(got)) == as_bag(rows_of(expected))
 
 
+def test_results_go_on_from_a_snapshot(spark, scratch):
+    log, source = os.path.join(scratch, "log"), os.path.join(scratch, "arrivals")
+    keys = ["project_code"]
+
+    def arrive(values):
+        deliver(spark, source, values, "pagecounts-20160101-010000")
+        updates = line_stream.project_hits_updates(line_stream.read_line_stream(spark, source, 1))
+        line_stream.start_update_log(updates, log, os.path.join(scratch, "checkpoint")).awaitTermination()
+
+    def hits():
+        return dict(rows_of(line_stream.read_latest(spark, log, line_stream.PROJECT_HITS_SCHEMA, keys)))
+
+    arrive(["en A 1 0", "de A 5 0"])
+    arrive(["en A 2 0"])
+    for _ in range(2):
+        line_stream.write_snapshot(spark, log, line_stream.PROJECT_HITS_SCHEMA, keys)
+        assert hits() == {"en": 3, "de": 5}
+    arrive(["en A 4 0", "fr A 1 0"])
+    assert hits() == {"en": 7, "de": 5, "fr": 1}
+    # Files of batches before the snapshot are no longer read.
+    plan = line_stream.read_latest(spark, log, line_stream.PROJECT_HITS_SCHEMA, keys)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
 def test_running_top_title_and_sizes(spark, scratch):
     log = os.path.join(scratch, "log")
     run_two_sittings(
