@@ -37,7 +37,8 @@ def placed_turns(conversations: DataFrame, budget: int, history: int) -> DataFra
 
     A span holds turns that lie wholly inside one stretch of ``room`` tokens; a
     turn across the border of two stretches is a span of its own. So no span is
-    longer than ``room``, unless a single turn is.
+    longer than ``room``, unless a single turn is. ``left`` is what the system
+    turn leaves of the budget; ``room`` leaves some of it to history, half at most.
     """
     turns = conversations.select("conv_id", "turn", F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     turns = turns.withColumn("tokens", (token_count(F.col("text")) + MARKERS).cast("long"))
@@ -46,11 +47,12 @@ def placed_turns(conversations: DataFrame, budget: int, history: int) -> DataFra
     lead = (F.col("n") == 1) & (F.col("role") == "system")
     upto = F.sum(F.when(lead, 0).otherwise(F.col("tokens"))).over(Window.partitionBy("conv_id").orderBy("n"))
     system = F.first(F.when(lead, F.col("tokens")).otherwise(0)).over(Window.partitionBy("conv_id").orderBy("n"))
-    turns = turns.withColumn("lead", lead).withColumn("upto", upto).withColumn("room", F.greatest(F.lit(budget - history) - system, F.lit(budget // 4)))
+    turns = turns.withColumn("lead", lead).withColumn("upto", upto).withColumn("left", F.lit(budget) - system)
+    turns = turns.withColumn("room", F.greatest(F.col("left") - history, F.ceil(F.col("left") / 2), F.lit(1)))
     start = F.when(F.col("lead"), 0).otherwise(F.col("upto") - F.col("tokens"))
     stretch = F.floor(start / F.col("room"))
     across = (F.floor((F.col("upto") - 1) / F.col("room")) > stretch).cast("long")
-    return turns.select("conv_id", "n", "role", "text", "lead", "room", start.alias("start"), F.when(~F.col("lead"), 2 * stretch + across).alias("span"))
+    return turns.select("conv_id", "n", "role", "text", "lead", "left", "room", "tokens", start.alias("start"), F.when(~F.col("lead"), 2 * stretch + across).alias("span"))
 
 
 def training_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -61,16 +63,18 @@ def training_windows(conversations: DataFrame, budget: int = BUDGET, history: in
     Null roles and texts count as empty. ``turns`` lists, for each turn in the
     window, its number n, where its role and text stand (from 1, in characters),
     whether it is repeated from an earlier window, and whether it is a target of
-    training. Windows keep to ``budget`` tokens as ``token_count`` counts them,
-    unless a single turn or a system turn is longer. Other columns are ignored.
+    training. Windows keep to ``budget`` tokens as ``token_count`` counts them:
+    history is shortened first, then the stretch of new turns. Only a turn that
+    exceeds the budget, alone or with the system turn, makes a longer window.
+    Other columns are ignored.
     """
     turns = placed_turns(conversations, budget, history)
     new, leads = turns.where("not lead"), turns.where("lead")
-    spans = new.groupBy("conv_id", "span").agg(F.min("start").alias("begins"))
+    spans = new.groupBy("conv_id", "span").agg(F.min("start").alias("begins"), F.first(F.col("left")).alias("free"), F.sum("tokens").alias("new_tokens"))
     # A turn can be history only for spans that begin within ``history`` tokens of it.
     later = F.sequence(F.col("span") + 1, 2 * F.floor((F.col("start") + history) / F.col("room")) + 1)
     earlier = new.where(2 * F.floor((F.col("start") + history) / F.col("room")) + 1 > F.col("span")).withColumn("span", F.explode(later))
-    earlier = earlier.join(spans, ["conv_id", "span"]).where(F.col("begins") - F.col("start") <= history)
+    earlier = earlier.join(spans, ["conv_id", "span"]).where(F.col("begins") - F.col("start") <= F.least(F.lit(history), F.col("free") - F.col("new_tokens")))
     # The system turn is new in the first span; alone in its conversation, it is span 0.
     first = spans.groupBy("conv_id").agg(F.min("span").alias("first"))
     opening = leads.drop("span").join(spans, "conv_id", "left").join(first, "conv_id", "left")

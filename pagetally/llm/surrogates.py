@@ -28,14 +28,17 @@ GIVEN = "|".join(n for group in NAMES for n in group.split())
 TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Señor|Señora|Monsieur|Madame|Господин|Госпожа"
 CAPITALISED = r"\p{Lu}[\p{L}\p{M}'’-]{1,40}"
 
+KEYWORD = "(?i:password|passwd|secret|api_key|token)"
+
 #: One pattern for each type; the first that fits decides. The replaced part is what the pattern matches.
+#: Only secrets have a group: alone, they may look like something else.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,8}\.[A-Za-z]{2,24}",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)",
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3}[ .-]?\d{2,4}(?!\d)|(?<![\d(])\(?\d{3}\)?[ .-]\d{3}[.-]\d{4}(?!\d)",
     "card": r"(?<![\d.])\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     "access_key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "secret": r"(?<=[=: \"'])(?=[^\s\"'])(?<=(?i:password|passwd|secret|api_key|token) ?[=:] ?[\"']?)[^\s\"']{6,}+",
+    "secret": rf"(?<=[=: \"'])(?=[^\s\"'])(?<={KEYWORD} ?[=:] ?[\"']?)([^\s\"']{{6,}}+)",
     "name": rf"(?<!\p{{L}})(?:{GIVEN})(?!\p{{L}})",
     # Up to two capitalised words after a title or a listed given name.
     "surname": rf"(?<= )(?=\p{{Lu}})(?<=(?<!\p{{L}})(?:(?:{TITLES})\.?|{GIVEN}) (?:{CAPITALISED} )?){CAPITALISED}(?<!['’-])",
@@ -46,7 +49,7 @@ HEX = "0123456789abcdef"
 
 
 def kind_of(entity: Column) -> Column:
-    """The first type whose pattern matches the whole of a found entity; secrets match none."""
+    """The first type whose pattern matches the whole of a found entity; most secrets match none."""
     # Alone, a surname has no title or given name before it.
     found = F.when(entity.rlike(rf"\A{CAPITALISED}\z"), "surname").otherwise("secret")
     for kind in reversed([k for k in PATTERNS if k not in ("secret", "surname")]):
@@ -63,6 +66,8 @@ def identity_of(kind: Column, entity: Column) -> Column:
 def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Column:
     """A replacement of the same type: digits for digits, Latin letters for letters of any script.
 
+    Surnames in Cyrillic letters get a surname in Cyrillic letters.
+
     Later attempts add letters to mail names and secrets, as few of their form may exist (``a@``, ``*****``).
     """
     seed = F.concat_ws("\x1f", F.lit(key), kind, identity, attempt.cast("string"))
@@ -78,7 +83,9 @@ def surrogate(kind: Column, identity: Column, attempt: Column, key: str) -> Colu
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
     # Consonants and vowels in turn.
-    consonants, vowels = F.translate(noise, HEX, "bdfgklmnprstvwzh"), F.translate(noise, HEX, "aeiouaeiouaeioua")
+    cyrillic = identity.rlike(r"\p{IsCyrillic}")
+    in_script = lambda latin, other: F.when(cyrillic, F.translate(noise, HEX, other)).otherwise(F.translate(noise, HEX, latin))
+    consonants, vowels = in_script("bdfgklmnprstvwzh", "бдфгклмнпрствжзх"), in_script("aeiouaeiouaeioua", "аеиоуаеиоуаеиоуа")
     spoken = F.initcap(F.concat(*(F.substring(x, 2 * i + j, 1) for i in range(1, 5) for j, x in enumerate((consonants, vowels))), F.right(consonants, attempt)))
     octets = [(F.conv(F.substring(noise, 2 * i + 1, 2), 16, 10)) for i in range(3)]
     more = F.right(letters, 2 * attempt)
@@ -134,24 +141,32 @@ def without_personal_data(docs: DataFrame, key: str) -> DataFrame:
     texts stay too. Rows that repeat a doc_id are treated each by its own text.
     A column ``replaced`` of the input gives way to the new one.
     """
-    docs = docs.drop("replaced")
+    columns = [c for c in docs.columns if c != "replaced"]
+    # The document travels as one value, so that none of its columns is taken for a column of the search.
+    docs = docs.select("doc_id", "text", F.struct(*(F.col(c) for c in columns if c != "text")).alias("own"))
     mark = F.xxhash64("doc_id", "text")
     spans = F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))
-    found = kept(docs.select("doc_id", mark.alias("mark"), spans.alias("spans")).where(F.size("spans") > 0).distinct(), "entities")
-    spoken = found.select("doc_id", "mark", F.posexplode("spans").alias("at", "entity"))
-    spellings = spoken.select("entity").distinct().withColumn("kind", kind_of(F.col("entity"))).withColumn("identity", identity_of(F.col("kind"), F.col("entity")))
+    found = docs.select("doc_id", "text", mark.alias("mark"), spans.alias("spans")).where(F.size("spans") > 0)
+    # Which of the matches are secrets matters only where one of them looks like a name.
+    unclear = F.exists("spans", lambda span: span.rlike(rf"\A{CAPITALISED}\z")) & F.col("text").rlike(KEYWORD)
+    secrets = F.when(unclear, F.regexp_extract_all("text", F.lit(ENTITY), F.lit(1)))
+    found = kept(found.select("doc_id", "mark", "spans", secrets.alias("secrets")).distinct(), "entities")
+    spoken = found.select("doc_id", "mark", "secrets", F.posexplode("spans").alias("at", "entity"))
+    spoken = spoken.select("doc_id", "mark", "at", "entity", F.coalesce(F.get("secrets", F.col("at")) != "", F.lit(False)).alias("hidden"))
+    kind = F.when(F.col("hidden"), "secret").otherwise(kind_of(F.col("entity")))
+    spellings = spoken.select("entity", "hidden").distinct().withColumn("kind", kind).withColumn("identity", identity_of(F.col("kind"), F.col("entity")))
     spellings = kept(spellings, "spellings")
     values = replacements(spellings.where("kind <> 'name'").select("kind", "identity").distinct(), key)
     names = F.create_map(*(F.lit(x) for pair in other_names(key).items() for x in pair))
     given = F.when(F.col("kind") == "name", names[F.col("entity")]).otherwise(in_format(F.col("entity"), F.col("kind"), F.col("surrogate")))
-    spellings = kept(spellings.join(values, ["kind", "identity"], "left").select("entity", given.alias("given")), "spellings")
+    spellings = kept(spellings.join(values, ["kind", "identity"], "left").select("entity", "hidden", given.alias("given")), "spellings")
 
-    lists = spoken.join(spellings, "entity").groupBy("doc_id", "mark").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "given"))), lambda x: x["given"]).alias("given"))
+    lists = spoken.join(spellings, ["entity", "hidden"]).groupBy("doc_id", "mark").agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "given"))), lambda x: x["given"]).alias("given"))
     lists = lists.select(F.col("doc_id").alias("found_id"), F.col("mark").alias("found_mark"), "given")
     joined = docs.join(lists, F.col("doc_id").eqNullSafe(F.col("found_id")) & (mark == F.col("found_mark")), "left")
     between = F.split("text", ENTITY, -1)
     text = F.array_join(F.zip_with(between, "given", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    return joined.select(*(F.when(F.col("given").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col(c) for c in docs.columns), F.greatest(F.size("given"), F.lit(0)).alias("replaced"))
+    return joined.select(*(F.when(F.col("given").isNull(), F.col("text")).otherwise(text).alias("text") if c == "text" else F.col("own")[c].alias(c) for c in columns), F.greatest(F.size("given"), F.lit(0)).alias("replaced"))
 
 
 def anonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:

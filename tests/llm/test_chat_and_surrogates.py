@@ -25,6 +25,17 @@ def test_windows_keep_every_turn_once(spark):
     assert not any(t.repeated and t.target for r in rows for t in r.turns)
 
 
+def test_windows_keep_to_the_budget(spark):
+    budget, history = 200, 50
+    talks = [(c, t, "system" if t == 0 else "user" if t % 2 else "assistant", "w " * (system if t == 0 else 3 + t * 31 % longest)) for c, (system, longest) in enumerate([(150, 30), (10, 150), (190, 20), (300, 20), (0, 90)]) for t in range(40)]
+    frame = spark.createDataFrame(talks, "conv_id long, turn long, role string, text string")
+    for row in chat.training_windows(frame, budget, history).collect():
+        tokens = [row.text[t.text_at - 1 : t.text_at - 1 + t.text_chars].count("w") + chat.MARKERS for t in row.turns]
+        new = [n for n, t in zip(tokens, row.turns) if not t.repeated and t.n > 1]
+        assert sum(tokens) <= budget or (len(new) == 1 and len(tokens) <= 2)
+    assert chat.training_windows(frame.limit(0)).count() == 0
+
+
 def test_surrogates(spark):
     docs = [
         (1, "Write to ann.lee@corp.com or Ann.Lee@corp.com, call +1 (743) 555-0123, card 4111 1111 1111 1111.", 5),
@@ -54,6 +65,14 @@ def test_secrets_are_replaced_whole(spark):
     assert got[3].isascii() and got[3].endswith(" end")
 
 
+def test_secrets_that_look_like_names_are_secrets(spark):
+    docs = [(1, "token: Abcdefghij and Maria Keller"), (2, "Mr Abcdefghij knows it")]
+    got = {r.doc_id: r.text for r in surrogates.without_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
+    secret, name = got[1].split()[1], got[2].split()[1]
+    # Only consonants stand in for letters of a secret; surnames can be spoken.
+    assert secret != name and not set(secret.lower()) & set("aeiou") and set(name.lower()) & set("aeiou")
+
+
 def test_names_are_found_by_what_stands_before_them(spark):
     docs = [(1, "Maria Keller met Dr. Fatima Rahmani and Frau Müller."), (2, "Then Peter Keller left; Иван Петров stayed. New York is far.")]
     got = {r.doc_id: r.text for r in surrogates.without_personal_data(spark.createDataFrame(docs, "doc_id long, text string"), "key").collect()}
@@ -62,6 +81,17 @@ def test_names_are_found_by_what_stands_before_them(spark):
     assert " met Dr. " in got[1] and " and Frau " in got[1] and got[2].endswith(" stayed. New York is far.")
 
 
+def test_surnames_keep_their_script_and_documents_their_columns(spark):
+    names = ["given", "found_id", "found_mark", "own", "mark", "spans"]
+    docs = spark.createDataFrame([(1, "Вчера Мария Петрова была дома, " + "слово " * 30_000), (2, "Mr Keller")], "doc_id long, text string").selectExpr("*", *(f"'x' as {c}" for c in names))
+    got = surrogates.without_personal_data(docs, "key")
+    assert got.columns == [*docs.columns, "replaced"]
+    rows = {r.doc_id: r for r in got.collect()}
+    surname = rows[1].text.split()[2]
+    assert surname != "Петрова" and all("а" <= c.lower() <= "я" for c in surname) and rows[1].replaced == 2
+    assert rows[2].text.isascii() and all(r[c] == "x" for r in rows.values() for c in names)
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     # Two-digit identities have so few surrogates of their form that many collide at first.
     entities = spark.createDataFrame([("card", f"{i:03d}") for i in range(0, 300, 3)], "kind string, identity string")
