@@ -16,7 +16,8 @@ from pagetally.llm.tables import kept
 #: A short list written by people: verdict by host and path prefix.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 DAMPING = 0.85
-ROUNDS = 10
+#: Scores of a kind add up to 1 at most. They are settled once a step moves less than this in all.
+TOLERANCE = 0.01
 
 
 def host_of(url: Column) -> Column:
@@ -45,20 +46,26 @@ def html_links(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("url").alias("from_url"), F.explode(links).alias("to_url"))
 
 
-def spread(seeds: DataFrame, links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+def spread(seeds: DataFrame, links: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Personalised PageRank for several kinds at once: kind, host, score.
 
     ``seeds`` has kind, host and a weight; ``links`` kind, source, target and n.
+    Steps are repeated until they reach no new host and move less than
+    ``tolerance``, so every host that links lead to has a score.
     """
     links = kept(links.join(links.groupBy("kind", "source").agg(F.sum("n").alias("all")), ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (F.col("n") / F.col("all")).alias("share")), "host-links")
     totals = seeds.groupBy("kind").agg(F.sum("weight").alias("all"))
     seeds = kept(seeds.join(F.broadcast(totals), "kind").select("kind", "host", (F.col("weight") / F.col("all")).alias("score")), "seeds")
+    given = seeds.select("kind", "host", ((1 - DAMPING) * F.col("score")).alias("score"), F.lit(None).cast("double").alias("before"))
     scores = seeds
-    for _ in range(rounds):
-        passed = scores.join(links, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        given = seeds.withColumn("score", (1 - DAMPING) * F.col("score"))
-        scores = kept(passed.union(given).groupBy("kind", "host").agg(F.sum("score").alias("score")), "scores")
-    return scores
+    while True:
+        passed = scores.join(links, ["kind", "host"]).select("kind", F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"), F.lit(None).cast("double").alias("before"))
+        before = scores.select("kind", "host", F.lit(0.0).alias("score"), F.col("score").alias("before"))
+        scores = kept(passed.union(given).union(before).groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("before").alias("before")), "scores")
+        new, moved = scores.agg(F.count_if(F.col("before").isNull()), F.sum(F.abs(F.col("score") - F.coalesce("before", F.lit(0.0))))).first()
+        scores = scores.drop("before")
+        if not new and (moved or 0) < tolerance:
+            return scores
 
 
 def judged(pages: DataFrame, links: DataFrame, rules: dict[str, str] = RULES, threshold: float = 0.5) -> DataFrame:

@@ -64,7 +64,8 @@ def nearest(vectors: DataFrame, k: int = 10, every: int = 100, reranked: float =
     ties go to the smaller vec_id; there are fewer rows if there are fewer
     candidates. Vectors that are null, empty, zero or hold a null or non-finite
     component take no part, nor do those of another length than the pivots.
-    Repeated rows are neighbours of their own. Other columns are ignored.
+    Repeated rows are neighbours of their own, but ask once; of different vectors
+    with one vec_id, the smallest asks. Other columns are ignored.
     """
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("v")).where("vec_id is not null and size(v) > 0")
     usable = usable.where(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0))
@@ -96,7 +97,8 @@ def nearest(vectors: DataFrame, k: int = 10, every: int = 100, reranked: float =
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     # Blocks of queries against blocks of vectors: a few rows, each holding thousands.
-    pairs = packed(usable, BLOCK, ("ids", "vectors")).crossJoin(packed(usable.where(F.col("vec_id") % every == 0), QUERIES, ("queries", "asked")))
+    asking = usable.where(F.col("vec_id") % every == 0).groupBy("vec_id").agg(F.min("v").alias("v"))
+    pairs = packed(usable, BLOCK, ("ids", "vectors")).crossJoin(packed(asking, QUERIES, ("queries", "asked")))
     found = pairs.repartition(F.xxhash64(F.get("ids", F.lit(0)), F.get("queries", F.lit(0)))).mapInArrow(run, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

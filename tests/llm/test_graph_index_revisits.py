@@ -32,6 +32,23 @@ def test_rules_win_and_links_decide_the_rest(spark):
     }
 
 
+def test_distrust_reaches_hosts_at_any_distance(spark):
+    # h0 links to h1 and so on to h16, which links to a blocked page; next to them a chain of trusted hosts.
+    pages = [(i, f"http://h{i}.net/") for i in range(17)] + [(20, "http://b.com/de/"), (21, "http://a.org/")] + [(30 + i, f"http://t{i}.net/") for i in range(17)]
+    links = [(f"http://h{i}.net/", f"http://h{i + 1}.net/") for i in range(16)] + [("http://h16.net/", "http://b.com/de/"), ("http://a.org/", "http://t0.net/")]
+    links += [(f"http://t{i}.net/", f"http://t{i + 1}.net/") for i in range(16)]
+    got = linkgraph.judged(spark.createDataFrame(pages, "page_id long, url string"), spark.createDataFrame(links, "from_url string, to_url string")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(17), 20}
+    assert all(r.distrust is not None for r in got)
+    assert linkgraph.judged(spark.createDataFrame([], "page_id long, url string"), spark.createDataFrame([], "from_url string, to_url string")).count() == 0
+
+
+def test_a_repeated_query_asks_once(spark):
+    rows = [(i, [float(i + 1), 1.0]) for i in [*range(20), 0, 0, 7]]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert [(r["rank"], r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == list(zip(range(1, 11), [1, 2, 3, 4, 5, 6, 7, 7, 8, 9]))
+
+
 def test_revisits_find_the_latest_earlier_response(spark):
     at = lambda hours: datetime(2020, 1, 1) + timedelta(hours=hours)
     tag = lambda value, **more: {"ETag": value} | more
