@@ -33,6 +33,8 @@ WINDOW = (LEAST_WORDS + 1) // 2
 GAP = 8
 #: Words in a row that count as such a part.
 SHORTEST = 3
+#: Questions that a document is compared with at a time.
+ASKED = 64
 
 NUMBER_WORDS = "two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen"
 UNITS = (
@@ -149,9 +151,9 @@ def windows_of(text: Tokens, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def with_names(item: Tokens, names: np.ndarray) -> Tokens:
-    """``item`` with words that open a sentence taken as names if it or the table ``names`` has them as such, else as plain words."""
+    """``item`` with words that open a sentence taken as names if it has them as such or ``names`` holds them, else as plain words."""
     opening = item.kind == OPENING
-    named = np.isin(item.own, item.own[item.kind == NAME]) | in_table(names, item.own)
+    named = np.isin(item.own, item.own[item.kind == NAME]) | np.isin(item.own, names)
     return Tokens(item.own, np.where(opening, np.where(named, NAME, 0), item.kind))
 
 
@@ -270,9 +272,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, leas
     asked_items = kept(questions(benchmark), "questions")
     # Words that the benchmark writes as names within sentences, and nowhere as plain words.
     spoken = asked_items.select(F.explode(F.arrays_zip("own", "kind")).alias("word")).groupBy("word.own").agg(F.max(F.col("word.kind") == NAME).alias("name"), F.min("word.kind").alias("least"))
-    listed = spoken.where(F.col("name") & (F.col("least") > 0)).select("own")
-    asked = pairs.join(asked_items, "item_id").groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("item_id", "own", "kind")).alias("asked"))
-    listed = docs.sparkSession.sparkContext.broadcast(hash_bits(listed))
+    listed = spoken.where(F.col("name") & (F.col("least") > 0)).select(F.col("own").alias("word"))
+    opening = asked_items.select("item_id", F.explode(F.arrays_zip("own", "kind")).alias("token")).where(F.col("token.kind") == OPENING).select("item_id", F.col("token.own").alias("word"))
+    names = opening.join(listed, "word").groupBy("item_id").agg(F.collect_set("word").alias("names"))
+    asked_items = kept(asked_items.join(names, "item_id", "left").withColumn("names", F.coalesce("names", F.array().cast("array<long>"))), "questions")
+    # A stock phrase may lead to any number of questions: each row takes about ASKED of them.
+    shares = pairs.groupBy("doc_id").agg(F.ceil(F.count("*") / ASKED).alias("rows"))
+    dealt = pairs.join(shares, "doc_id").withColumn("part", F.pmod(F.xxhash64("item_id"), F.col("rows")))
+    asked = dealt.join(asked_items, "item_id").groupBy(F.col("doc_id").alias("id"), "part").agg(F.collect_list(F.struct("item_id", "own", "kind", "names")).alias("asked"))
     texts = likely_rows(docs, "id", pairs.select("doc_id")).join(asked, "id").select("id", "text", "asked")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,13 +290,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, leas
                 order = np.argsort(hashes, kind="stable")
                 hashes, at = hashes[order], at[order]
                 for asked in batch["asked"][row].values:
-                    own, kind = (asked[name].values.to_numpy() for name in ("own", "kind"))
+                    own, kind, names = (asked[name].values.to_numpy() for name in ("own", "kind", "names"))
                     item = Tokens(own.view(np.uint64), kind)
                     wanted, item_at = windows_of(item, size)
                     low, high = np.searchsorted(hashes, wanted, "left"), np.searchsorted(hashes, wanted, "right")
                     shifts = [np.unique(at[a:b] - i) for a, b, i in zip(low, high, item_at) if a < b]
                     least = min(least_words, len(own))
-                    place = best_place(with_names(item, listed.value), doc, np.unique(np.concatenate(shifts)), size, least) if shifts else None
+                    place = best_place(with_names(item, names.view(np.uint64)), doc, np.unique(np.concatenate(shifts)), size, least) if shifts else None
                     if place:
                         rows.append((batch["id"][row].as_py(), asked["item_id"].as_py(), place[0], len(own), *place[1:]))
             if rows:

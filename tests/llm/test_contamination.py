@@ -48,6 +48,16 @@ def test_case_line_breaks_and_opening_names_do_not_hide_a_copy(spark):
     assert {r.doc_id: (r.item_id, r.matched_words == r.item_words, r.reworded) for r in got} == {i: (item, True, i > 3) for i, (item, _) in enumerate(docs)}
 
 
+def test_a_stock_phrase_in_many_questions(spark):
+    # 300 questions share a phrase; a document with the phrase is compared with all of them and holds two.
+    phrase = "please read the following text with care and answer the question below"
+    texts = [f"{phrase} about item {chr(97 + i % 26)}{chr(97 + i // 26)} and what the {i % 17} old keepers of lamp {i} said of its colour then" for i in range(300)]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{texts[40]} and then {texts[250]}"), (2, phrase)], "doc_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(docs, benchmark, least_words=25).collect() if r.matched_words == r.item_words and not r.reworded}
+    assert found == {(1, 40), (1, 250)}
+
+
 def test_odd_rows(spark, odd_documents):
     benchmark = odd_documents.selectExpr("doc_id as item_id", "text", "key").where("item_id in (1, 4, 5, 7)")
     found = {(r.doc_id, r.item_id) for r in contaminated(odd_documents, benchmark).collect()}
