@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagetally.llm.tables import documents, kept
+from pagetally.llm.tables import documents, free_name, kept
 
 SHARDS = 40
 #: Bytes that a stored document takes besides its text.
@@ -70,7 +70,12 @@ def shards_of(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 
 def sharded_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with a shard and slot per row, copies of a document in neighbouring slots."""
+    """``docs`` with size, shard and slot per row, copies of a document in neighbouring slots.
+
+    Columns of ``docs`` stay as they are; a new one whose name is taken gets a mark
+    (``shard_``). Texts may be null or empty, and ids may be null or repeated.
+    """
     text = F.col("text").cast("string")
-    numbered = docs.withColumn("text_crc32", F.crc32(text.cast("binary"))).withColumn("size", text_bytes(text))
-    return with_shards(numbered, shards).drop("text_crc32")
+    # The document travels as one value, so that none of its columns is taken for a column of the sums.
+    numbered = docs.select("doc_id", F.crc32(text.cast("binary")).alias("text_crc32"), text_bytes(text).alias("size"), F.struct(*docs.columns).alias("own"))
+    return with_shards(numbered, shards).select("own.*", *(F.col(c).alias(free_name(docs, c)) for c in ("size", "shard", "slot")))

@@ -18,6 +18,14 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with a mark after it for as long as ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def kept(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the shared folder and read back."""
     spark = df.sparkSession

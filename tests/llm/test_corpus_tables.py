@@ -51,5 +51,11 @@ def test_shards_are_contiguous_and_balanced(spark, odd_documents):
     assert all(list(g.slot) == list(range(len(g))) for _, g in got.groupby("shard"))
     odd = sharding.shards_of(odd_documents).toPandas()
     assert len(odd) == 12 and all(sorted(g.slot) == list(range(len(g))) for _, g in odd.groupby("shard"))
-    assert set(odd_documents.columns) - {"part", "size"} <= set(sharding.sharded_documents(odd_documents).columns)
+    whole = sharding.sharded_documents(odd_documents)
+    assert whole.columns == [*odd_documents.columns, "size_", "shard", "slot"]
+    assert sorted(map(repr, whole.select(odd_documents.columns).collect())) == sorted(map(repr, odd_documents.collect()))
+    clashing = docs.selectExpr("*", *(f"'x' as {c}" for c in ("total", "offset", "before", "upto", "rank", "shard", "slot")))
+    placed = sharding.sharded_documents(clashing, 9).toPandas()
+    assert (placed[["total", "offset", "before", "upto", "rank", "shard", "slot"]] == "x").all(axis=None)
+    assert dict(zip(placed.doc_id, placed.shard_)) == dict(zip(got.doc_id, got.shard))
     assert sharding.shards_of(odd_documents.limit(0)).count() == 0
