@@ -26,11 +26,13 @@ from pyspark.sql import functions as F
 from pagetally.llm.components import components
 from pagetally.llm.hashbits import hash_bits, in_table, likely_rows
 from pagetally.llm.shingles import shingle_hashes, shingle_sets
-from pagetally.llm.tables import documents, kept
+from pagetally.llm.tables import documents, join_counted, kept
 
 BANDS = 40
 ROWS = 5
+#: Sets that are searched at a time, and shingles in them: about so many of either.
 BLOCK = 400
+BLOCK_SHINGLES = 250_000
 #: Orders of the documents by which buckets choose their leaders.
 LEADERS = 3
 
@@ -119,7 +121,7 @@ def alike(least: float):
 
 
 def entries_in(sets: DataFrame, table: np.ndarray) -> DataFrame:
-    """node, band and key of the sets' bands whose keys are in a table of hash bits."""
+    """node, n_shingles, band and key of the sets' bands whose keys are in a table of hash bits."""
     known = sets.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +129,11 @@ def entries_in(sets: DataFrame, table: np.ndarray) -> DataFrame:
             keys = batch["bands"].flatten().to_numpy()
             found = np.flatnonzero(in_table(known.value, keys))
             bands = len(keys) // max(len(batch), 1)
-            columns = [batch["node"].to_numpy()[found // max(bands, 1)], found % max(bands, 1), keys[found]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "band", "key"])
+            rows = found // max(bands, 1)
+            columns = [batch["node"].to_numpy()[rows], batch["n_shingles"].to_numpy()[rows], found % max(bands, 1), keys[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["node", "n_shingles", "band", "key"])
 
-    return sets.select("node", "bands").mapInArrow(run, "node long, band long, key long")
+    return sets.select("node", "n_shingles", "bands").mapInArrow(run, "node long, n_shingles long, band long, key long")
 
 
 def between_components(members: DataFrame, least: float, bands: int, rows: int, percent: int) -> DataFrame:
@@ -138,13 +141,16 @@ def between_components(members: DataFrame, least: float, bands: int, rows: int,
 
     ``members`` has band, key, node, component, bytes (the signature), bands (all
     its band keys), found (the full set), whether the node is in the bucket's main
-    component, and how many members are on its side of that divide. Each side is
-    cut into blocks of about BLOCK members, and every two blocks meet in a row of
-    their own, except two of the main component. Signatures decide which pairs are
-    compared in full; a pair is compared in the first band whose key it shares.
+    component, and the number of blocks that its side of that divide is cut into.
+    Every two blocks meet in a row of their own, except two of the main component.
+    Signatures decide which pairs are compared in full; a pair is compared in the
+    first band whose key it shares.
     """
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("side") / BLOCK)).alias("block")
-    packed = members.groupBy("band", "key", "main", block).agg(F.collect_list(F.struct("node", "component", "bytes", "bands", "found")).alias("m"))
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    packed = kept(members.groupBy("band", "key", "main", block).agg(F.collect_list(F.struct("node", "component", "bytes", "bands", "found")).alias("m")), "blocks")
+    # Which blocks meet is settled by their numbers alone; the sets then come block by block, whatever the bucket's size.
+    numbers = packed.select("key", "main", "block")
+    meetings = numbers.where("not main").select("key", F.col("block").alias("i")).join(numbers.withColumnRenamed("block", "j"), "key").where("main or i <= j")
     left = packed.where("not main").select("band", "key", F.col("block").alias("i"), F.col("m").alias("left"))
     right = packed.select("key", "main", F.col("block").alias("j"), F.col("m").alias("right"))
 
@@ -172,7 +178,7 @@ def between_components(members: DataFrame, least: float, bands: int, rows: int,
                 pairs = np.array(links, dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], names=["a", "b"])
 
-    met = left.join(right, "key").where("main or i <= j").select("band", (~F.col("main") & (F.col("i") == F.col("j"))).alias("same"), "left", "right")
+    met = meetings.join(left, ["key", "i"]).join(right, ["key", "main", "j"]).select("band", (~F.col("main") & (F.col("i") == F.col("j"))).alias("same"), "left", "right")
     return met.mapInArrow(run, "a long, b long").distinct()
 
 
@@ -195,7 +201,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
 
     leader = F.min_by("node", F.xxhash64("node", F.pmod("key", F.lit(LEADERS)))).alias("leader")
     buckets = kept(sets.select("node", F.explode("bands").alias("key")).groupBy("key").agg(F.count("*").alias("n"), leader).where("n > 1"), "buckets")
-    shared = kept(entries_in(sets, hash_bits(buckets.select("key"))).join(buckets, "key"), "entries")
+    entries = kept(entries_in(sets, hash_bits(buckets.select("key"))), "entries")
+    shared = kept(join_counted(entries, buckets, ["key"]), "entries")
 
     signs = sets.select("node", "bytes")
     pairs = shared.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
@@ -204,10 +211,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     groups = kept(components(links), "groups")
 
     labelled = shared.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = labelled.groupBy("key", "component").agg(F.count("*").alias("size")).groupBy("key")
-    parts = parts.agg(F.max(F.struct("size", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
+    labelled = kept(labelled.select("band", "key", "node", "n_shingles", "component"), "entries")
+    parts = labelled.groupBy("key", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("shingles")).groupBy("key")
+    parts = parts.agg(F.max(F.struct("size", "component", "shingles")).alias("most"), F.count("*").alias("parts"), F.sum("size").alias("n"), F.sum("shingles").alias("shingles"))
+    parts = kept(parts.where("parts > 1"), "parts")
     main = F.col("component") == F.col("most.component")
-    members = labelled.join(parts, "key").select("band", "key", "node", "component", main.alias("main"), F.when(main, F.col("most.size")).otherwise(F.col("n") - F.col("most.size")).alias("side"))
+    blocks = lambda size, shingles: F.ceil(F.greatest(size / BLOCK, shingles / BLOCK_SHINGLES))
+    blocks = F.when(main, blocks(F.col("most.size"), F.col("most.shingles"))).otherwise(blocks(F.col("n") - F.col("most.size"), F.col("shingles") - F.col("most.shingles")))
+    members = join_counted(labelled, parts, ["key"]).select("band", "key", "node", "component", main.alias("main"), blocks.alias("blocks"))
     members = kept(members.join(sets.select("node", "bytes", "bands"), "node"), "members")
     full = sets_of(members.select(F.col("node").alias("doc_id")).distinct(), docs, shingle).withColumnRenamed("doc_id", "node")
     more = kept(between_components(members.join(full, "node"), least, bands, rows, percent), "links")

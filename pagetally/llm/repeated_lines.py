@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagetally.llm.tables import documents, kept
+from pagetally.llm.tables import documents, join_counted, kept
 
 #: Shorter lines, in code points, are never dropped; nor are lines in fewer documents.
 LEAST_CHARS = 40
 LEAST_DOCUMENTS = 5
-#: A line with over one in so many of all occurrences is common. No more than so many lines can be.
-COMMON = 10_000
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -36,23 +34,10 @@ def long_lines(docs: DataFrame, least_chars: int) -> DataFrame:
 
 
 def dropped_places(lines: DataFrame, least_documents: int) -> DataFrame:
-    """The rows of ``long_lines`` that repeat a line of another document which keeps it.
-
-    A line held by a large share of all documents is one of few such lines.
-    These are matched where the rows lie, so that no task receives all rows of
-    one line.
-    """
+    """The rows of ``long_lines`` that repeat a line of another document which keeps it."""
     holders = lines.groupBy("high", "low").agg(F.count_distinct(F.struct("doc_id")).alias("holders"), F.max("doc_id").alias("keeper"), F.count("*").alias("n"))
     holders = kept(holders.where(F.col("holders") >= least_documents).select("high", "low", "keeper", "n"), "repeated-lines")
-    everything = lines.agg((F.count("*") / COMMON).alias("much"))
-    marked = holders.join(F.broadcast(everything), F.lit(True)).withColumn("common", F.col("n") > F.col("much"))
-    common = marked.where("common").select("high", "low", F.col("keeper").alias("common_keeper"), "common")
-    rare = marked.where("not common").select("high", "low", "keeper", F.lit(True).alias("rare"))
-
-    met = lines.join(F.broadcast(common), ["high", "low"], "left")
-    rest = met.where("common is null").select(*lines.columns).join(rare, ["high", "low"])
-    found = met.where("common").select(*lines.columns, F.col("common_keeper").alias("keeper")).union(rest.select(*lines.columns, "keeper"))
-    return found.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    return join_counted(lines, holders, ["high", "low"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
 
 
 def without_repeated_lines(docs: DataFrame, least_chars: int = LEAST_CHARS, least_documents: int = LEAST_DOCUMENTS) -> DataFrame:

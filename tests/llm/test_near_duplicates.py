@@ -37,7 +37,7 @@ def test_groups_equal_brute_force(spark):
 def test_a_pair_is_compared_where_it_shares_a_bucket(spark):
     # The signature bytes of band 0 agree by chance, its keys do not: the pair meets in band 1 alone.
     members = [(1, 77, node, node, b"ab", [node, 77], [5, 6, 7], node == 1, 1) for node in (1, 2)]
-    columns = "band long, key long, node long, component long, bytes binary, bands array<long>, found array<long>, main boolean, side long"
+    columns = "band long, key long, node long, component long, bytes binary, bands array<long>, found array<long>, main boolean, blocks long"
     got = between_components(spark.createDataFrame(members, columns), least=0.5, bands=2, rows=1, percent=75)
     assert [tuple(r) for r in got.collect()] == [(1, 2)]
 

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from pagetally.llm import repeated_lines
+from pagetally.llm import repeated_lines, tables
 
 BLANKS = " \t\n\x0b\x0c\r"
 NOTICE = "This site uses cookies to keep you signed in and happy."
@@ -57,7 +57,7 @@ def test_short_lines_and_thresholds(spark):
 
 def test_a_common_line_is_matched_where_it_lies(spark, monkeypatch):
     # With so few lines, one in three occurrences makes a line common.
-    monkeypatch.setattr(repeated_lines, "COMMON", 3)
+    monkeypatch.setattr(tables, "COMMON", 3)
     rows = [(i, f"{NOTICE}\n{'Five of the documents end with this other line.' if i < 5 else i}") for i in range(12)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert found(repeated_lines.without_repeated_lines(docs)) == plain(rows, 40, 5)
