@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagetally.llm.components import components
-from pagetally.llm.hashbits import hash_bits, in_table, likely_rows
+from pagetally.llm.hashbits import hash_bits, in_table
 from pagetally.llm.shingles import shingle_hashes, shingle_sets
 from pagetally.llm.tables import documents, join_counted, kept
 
@@ -81,22 +81,25 @@ def sketch(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame:
     return columns.mapInArrow(run, "doc_id long, n_shingles long, key_a long, key_b long, bands array<long>, bytes binary")
 
 
-def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
-    """doc_id and the hashes of all its distinct shingles."""
+def full_sets(docs: DataFrame, shingle: int, table: np.ndarray) -> DataFrame:
+    """doc_id and the hashes of all its distinct shingles, for documents whose id is in a table of hash bits."""
+    known = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(in_table(known.value, batch["hash"].to_numpy())))
             for i, found in enumerate(shingle_sets(batch["text"], shingle)):
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(i, 1), pa.array([found.view(np.int64)], pa.list_(pa.int64()))], names=["doc_id", "found"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, found array<long>")
+    columns = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
+    return columns.withColumn("hash", F.xxhash64("doc_id")).mapInArrow(run, "doc_id long, found array<long>")
 
 
 def sets_of(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
     """The full shingle sets of the documents in ``ids`` (doc_id, distinct)."""
-    # Most texts stay out of the shuffle of the exact join.
-    texts = likely_rows(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
-    return kept(full_sets(texts.join(ids, "doc_id", "left_semi"), shingle), "sets")
+    # Nearly all other documents are left out where they are read; the join takes out the rest.
+    sets = full_sets(docs, shingle, hash_bits(ids.select(F.xxhash64("doc_id").alias("hash"))))
+    return kept(sets.join(ids, "doc_id", "left_semi"), "sets")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
