@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pagetally.functions import text
 from pagetally.operators import aggregates, filters, ranking, setops, sketches
-from pagetally.plans import hourly, inspection, pages, periods, questions, repairs, reports, search, sql_forms, trends
+from pagetally.plans import coverage, hourly, inspection, pages, periods, questions, repairs, reports, search, sql_forms, trends
 from pagetally.schema import HITS, LOADED_COLUMNS, PROJECT, TITLE
 from pagetally.session import fresh_path, shared_root
 from pagetally.sources import layout, logs
@@ -44,7 +44,9 @@ def _duckdb_int(field: str) -> str:
 def _duckdb_count(field: str) -> str:
     """The same for counts of page records, which take the decimal digits of any script."""
     digits, plain = text.foreign_digits()
-    return _duckdb_int(f"translate({field}, '{digits}', '{plain}')")
+    # Only fields with other characters than ASCII need the long translation.
+    ascii_digits = f"CASE WHEN strlen({field}) = length({field}) THEN {field} ELSE translate({field}, '{digits}', '{plain}') END"
+    return _duckdb_int(f"({ascii_digits})")
 
 
 DUCKDB_PARSED_LINES = f"""
@@ -226,8 +228,8 @@ GROUP BY term ORDER BY count DESC, term ASC LIMIT 10
 
 def sql_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q3 written as SQL text over pageviews registered as a named table."""
-    table = sql_forms.register(_pageviews(spark, data_dir))
-    return sql_forms.top_terms_sql(spark, table)
+    with sql_forms.registered(_pageviews(spark, data_dir)) as table:
+        return sql_forms.top_terms_sql(spark, table)
 
 
 SQL_TABLE_SQL = TOP_TERMS_SQL
@@ -462,8 +464,8 @@ def sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Q1-Q5 as SQL text over pageviews clustered by project and registered as a table."""
     path = fresh_path(spark, "sql-layout")
     layout.write_clustered_by_project(_pageviews(spark, data_dir), path)
-    table = sql_forms.register(layout.read_clustered(spark, path))
-    return sql_forms.answer_questions_sql(spark, table)
+    with sql_forms.registered(layout.read_clustered(spark, path)) as table:
+        return sql_forms.answer_questions_sql(spark, table)
 
 
 # ------------------------------------------------------------------ raw lines
@@ -791,6 +793,68 @@ def period_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.period_report(spark.read.parquet(path), periods.day_periods(F.col("hour_start")))
 
 
+# -------------------------------------------------------- coverage of the pages
+def viewing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of hours in which a page was viewed, to tell lasting interest from short bursts."""
+    return coverage.viewing_spells(repaired_records(spark, data_dir), read_dump_files(spark, data_dir))
+
+
+VIEWING_SPELLS_SQL = f"""
+WITH {DUCKDB_REPAIRED},
+totals AS (
+  SELECT hour_start, project_code, page_title, SUM(CAST(page_hits AS HUGEINT)) AS hits
+  FROM repaired JOIN dump_files USING (file_name) GROUP BY ALL),
+places AS (SELECT hour_start, row_number() OVER (ORDER BY hour_start) AS place FROM (SELECT DISTINCT hour_start FROM totals)),
+viewed AS (
+  SELECT *, lag(place) OVER w IS DISTINCT FROM place - 1 AS begins FROM totals JOIN places USING (hour_start)
+  WHERE hits > 0 WINDOW w AS (PARTITION BY project_code, page_title ORDER BY place)),
+spells AS (SELECT *, COUNT(*) FILTER (WHERE begins) OVER (PARTITION BY project_code, page_title ORDER BY place) AS spell FROM viewed)
+SELECT project_code, page_title, MIN(hour_start) AS first_hour, MAX(hour_start) AS last_hour, COUNT(*) AS hours,
+       CAST(SUM(hits) AS DECIMAL(38, 0)) AS total_hits
+FROM spells GROUP BY project_code, page_title, spell
+"""
+
+
+def title_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per project, how many titles it shares with project en and how many only one of them has.
+
+    The dumps' titles are summarised once, in a stored table that also answers for any other set of dumps.
+    """
+    path = fresh_path(spark, "title-sets")
+    coverage.title_sets(_records(spark, data_dir)).write.parquet(path)
+    return coverage.title_overlap(spark.read.parquet(path))
+
+
+#: Exact counts, which the job returns for projects of up to 16,384 titles.
+TITLE_OVERLAP_SQL = f"""
+WITH {DUCKDB_PARSED_LINES},
+titles AS (SELECT DISTINCT project_code, page_title FROM records),
+home AS (SELECT page_title FROM titles WHERE project_code = 'en')
+SELECT project_code, COUNT(*) AS titles, COUNT(h.page_title) AS shared_titles, COUNT(*) - COUNT(h.page_title) AS own_titles,
+       (SELECT COUNT(*) FROM home) - COUNT(h.page_title) AS missing_titles
+FROM titles t LEFT JOIN home h ON t.page_title = h.page_title WHERE project_code <> 'en' GROUP BY project_code
+"""
+
+
+def hits_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and hits by day, language edition and title namespace with every subtotal, for a dashboard to drill into."""
+    return coverage.hits_by_level(_records(spark, data_dir), read_dump_files(spark, data_dir))
+
+
+HITS_BY_LEVEL_SQL = f"""
+WITH {DUCKDB_PARSED_LINES},
+cells AS (
+  SELECT CAST(d.hour_start AS DATE) AS day, split_part(project_code, '.', 1) AS edition, page_hits,
+         CASE lower(regexp_extract(page_title, '^(?i)(File|Category|Special|Template):', 1))
+           WHEN 'file' THEN 'File' WHEN 'category' THEN 'Category' WHEN 'special' THEN 'Special'
+           WHEN 'template' THEN 'Template' ELSE 'main' END AS namespace
+  FROM records r LEFT JOIN dump_files d ON r.file_name = d.file_name)
+SELECT day, edition, namespace, CAST(GROUPING(day, edition, namespace) AS INTEGER) AS level, COUNT(*) AS record_count,
+       CAST(SUM(CAST(page_hits AS HUGEINT)) AS DECIMAL(38, 0)) AS total_hits
+FROM cells GROUP BY CUBE (day, edition, namespace)
+"""
+
+
 # ------------------------------------------------------------ pages to look for
 def title_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project and first characters typed, the five most viewed titles that begin with them."""

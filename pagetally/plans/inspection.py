@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagetally.functions.text import line_fields
@@ -12,13 +12,18 @@ from pagetally.sources.logs import VALID, parse_keeping_lines
 NAMESPACES = ("File", "Category", "Special", "Template")
 
 
-def namespace_counts(records: DataFrame) -> DataFrame:
-    """Rows and hits per project and title namespace; other prefixes count as ``main``."""
+def title_namespace(title: str) -> Column:
+    """The namespace that a column of titles names; ``main`` for other prefixes."""
     namespace = F.lit("main")
     for name in NAMESPACES:
         # Without (?u) only the letters A-Z have a second case.
-        namespace = F.when(F.col(TITLE).rlike(rf"(?i)\A{name}:"), name).otherwise(namespace)
-    named = records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull()).groupBy(PROJECT, namespace.alias("namespace"))
+        namespace = F.when(F.col(title).rlike(rf"(?i)\A{name}:"), name).otherwise(namespace)
+    return namespace
+
+
+def namespace_counts(records: DataFrame) -> DataFrame:
+    """Rows and hits per project and title namespace; other prefixes count as ``main``."""
+    named = records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull()).groupBy(PROJECT, title_namespace(TITLE).alias("namespace"))
     return named.agg(F.count("*").alias("row_count"), F.coalesce(F.sum(F.col(HITS).cast("decimal(28,0)")), F.lit(0)).cast("decimal(38,0)").alias("total_hits"))
 
 

@@ -14,6 +14,11 @@ SECONDS_PER_DAY = 86_400
 UNREADABLE = "�"
 
 
+def utc_day(time: str) -> Column:
+    """The UTC day of a column of timestamps, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
+
+
 def page_totals(records: DataFrame) -> DataFrame:
     """Exact hits per page: project_code, page_title, total_hits. Rows with a null in any of the three are left out."""
     whole = records.where(F.col(PROJECT).isNotNull() & F.col(TITLE).isNotNull() & F.col(HITS).isNotNull())
@@ -25,9 +30,8 @@ def daily_page_totals(records: DataFrame, dumps: DataFrame) -> DataFrame:
 
     The day is that of the record's dump; null for a dump that is not listed.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("hour_start") / SECONDS_PER_DAY).cast("int"))
     per_dump = records.groupBy(FILE_NAME, PROJECT, TITLE).agg(exact_sum(HITS).alias("hits"), exact_sum(SIZE).alias("size"))
-    dated = per_dump.join(dumps.select(FILE_NAME, day.alias("day")), FILE_NAME, "left")
+    dated = per_dump.join(dumps.select(FILE_NAME, utc_day("hour_start").alias("day")), FILE_NAME, "left")
     total = lambda name: F.sum(name).cast("decimal(38,0)").alias(f"total_{name}")
     return dated.groupBy("day", PROJECT, TITLE).agg(total("hits"), total("size"), F.count("*").alias("dump_count"))
 

@@ -9,6 +9,8 @@ limits per map task before the shuffle.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,15 +68,19 @@ ORDER BY project_code
 """
 
 
-def register(records: DataFrame, name: str | None = None) -> str:
-    """Register ``records`` as a temporary view and return its name.
+@contextmanager
+def registered(records: DataFrame) -> Iterator[str]:
+    """The name under which SQL text finds ``records`` while the block runs.
 
-    Without a name a unique one is taken, so concurrent jobs in one session do
-    not replace each other's tables.
+    The name is a new one, so concurrent jobs in one session do not replace each
+    other's tables. Statements prepared in the block can be run after it.
     """
-    name = name or f"pageviews_{uuid.uuid4().hex[:12]}"
-    records.createOrReplaceTempView(name)
-    return name
+    name = f"pageviews_{uuid.uuid4().hex[:12]}"
+    records.createTempView(name)
+    try:
+        yield name
+    finally:
+        records.sparkSession.catalog.dropTempView(name)
 
 
 def run(spark: SparkSession, sql: str, table: str) -> DataFrame:

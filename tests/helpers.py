@@ -26,6 +26,7 @@ def as_bag(rows) -> list:
 def duckdb_rows(data_dir: str, sql: str) -> list:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.execute("SET enable_progress_bar=false")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     return con.execute(sql).fetchall()
