@@ -20,11 +20,14 @@ Two kinds of output:
 No watermark drops late lines: a line counts toward its own dump however late
 it arrives. State therefore grows with the keys (dumps x projects, or terms);
 for large key sets run the session with the RocksDB state store
-(``use_rocksdb_state``).
+(``rocksdb_state``).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,14 +45,20 @@ QUARANTINE = "quarantine"
 BATCH_ID = "batch_id"
 UPTO = "upto_batch"
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
 
-def use_rocksdb_state(spark: SparkSession) -> None:
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
     """Keep streaming state in RocksDB (spills to local disk, checkpoints
-    incrementally) for queries started from now on in this session."""
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
+    incrementally) for queries started in the block. Their checkpoints remember
+    it; the session's own setting comes back afterwards."""
+    before = spark.conf.get(STATE_STORE_KEY)
+    spark.conf.set(STATE_STORE_KEY, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_KEY, before)
 
 
 def read_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -108,3 +108,10 @@ def test_loading_an_empty_log_gives_no_records(spark, scratch):
     spark.createDataFrame([], "file_name string, value string").write.parquet(source)
     line_stream.start_loading(line_stream.read_line_stream(spark, source), sink, os.path.join(scratch, "cp")).awaitTermination()
     assert line_stream.read_loaded_records(spark, sink).count() == 0
+
+
+def test_state_setting_comes_back(spark):
+    before = spark.conf.get(line_stream.STATE_STORE_KEY)
+    with line_stream.rocksdb_state(spark):
+        assert spark.conf.get(line_stream.STATE_STORE_KEY).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get(line_stream.STATE_STORE_KEY) == before
