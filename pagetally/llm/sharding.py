@@ -3,8 +3,8 @@
 Documents are ordered by range partitions on their id. Each partition reports
 its total; sums over those few totals give every partition its offset, and a
 running sum inside the partition gives every document its place in the whole.
-Shards are cut at equal targets. Texts are measured where they are read and
-never moved.
+Shards are cut at equal targets. Sums and cuts use sizes only; documents that
+are to be stored in order are moved once.
 """
 
 from __future__ import annotations
@@ -32,22 +32,24 @@ def with_shards(sized: DataFrame, shards: int = SHARDS) -> DataFrame:
     more than its largest document; with fewer documents than shards, some
     shards stay empty.
     """
-    order = ["doc_id", "text_crc32", "size"]
-    parts = sized.repartitionByRange(*order).withColumn("part", F.spark_partition_id())
-    # The written table fixes which partition a document is in.
-    parts = kept(parts, "ordered")
-    totals = parts.groupBy("part").agg(F.sum("size").alias("bytes"))
+    order = ["doc_id", "text_crc32", "size", "tie"]
+    # A number per row lets ranges cut through a group of equal rows.
+    ordered = sized.withColumn("tie", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    # The written table fixes the order: a place is the partition's number, then 33 bits for the row in it.
+    ordered = kept(ordered.drop("tie").withColumn("place", F.monotonically_increasing_id()), "ordered").withColumn("part", F.shiftright("place", 33))
+    totals = ordered.groupBy("part").agg(F.sum("size").alias("bytes"))
     offsets = totals.select("part", (F.sum("bytes").over(Window.orderBy("part")) - F.col("bytes")).alias("offset"), F.sum("bytes").over(Window.partitionBy()).alias("total"))
-    inside = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     # One row per partition: small enough to send everywhere.
-    placed = parts.withColumn("upto", F.sum("size").over(inside)).join(F.broadcast(offsets), "part")
+    upto = ordered.select("part", "place", "size").withColumn("upto", F.sum("size").over(inside)).join(F.broadcast(offsets), "part")
     middle = F.col("offset") + F.col("upto") - F.col("size") / 2
-    placed = placed.withColumn("shard", F.least(F.floor(middle * shards / F.col("total")), F.lit(shards - 1)).cast("int"))
-    placed = kept(placed.withColumn("rank", F.row_number().over(Window.partitionBy("part", "shard").orderBy(*order)) - 1), "placed")
-    counts = placed.groupBy("part", "shard").agg(F.count("*").alias("rows"))
-    # At most one row per partition and one per shard.
-    before = counts.select("part", "shard", (F.sum("rows").over(Window.partitionBy("shard").orderBy("part")) - F.col("rows")).alias("before"))
-    return placed.join(F.broadcast(before), ["part", "shard"]).select(*sized.columns, "shard", (F.col("before") + F.col("rank")).cast("long").alias("slot"))
+    cut = upto.withColumn("shard", F.least(F.floor(middle * shards / F.col("total")), F.lit(shards - 1)).cast("int"))
+    # Where each shard lies in each partition: at most one row per partition and one per shard.
+    spans = cut.groupBy("part", "shard").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    rows = F.col("last") - F.col("first") + 1
+    spans = kept(spans.withColumn("before", F.sum(rows).over(Window.partitionBy("shard").orderBy("part")) - rows), "spans")
+    placed = ordered.join(F.broadcast(spans), "part").where("place between first and last")
+    return placed.select(*sized.columns, "shard", (F.col("before") + F.col("place") - F.col("first")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

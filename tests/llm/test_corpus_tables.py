@@ -59,3 +59,9 @@ def test_shards_are_contiguous_and_balanced(spark, odd_documents):
     assert (placed[["total", "offset", "before", "upto", "rank", "shard", "slot"]] == "x").all(axis=None)
     assert dict(zip(placed.doc_id, placed.shard_)) == dict(zip(got.doc_id, got.shard))
     assert sharding.shards_of(odd_documents.limit(0)).count() == 0
+
+
+def test_repeated_rows_spread_over_shards(spark):
+    docs = spark.range(4000).selectExpr("if(id % 4 = 0, id, null) as doc_id", "'the same text' as text")
+    got = sharding.sharded_documents(docs, 8).toPandas()
+    assert (got.groupby("shard").slot.agg(["count", "min", "max", "nunique"]) == [500, 0, 499, 500]).all(axis=None)
