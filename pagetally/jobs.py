@@ -893,3 +893,23 @@ ranked AS (
 SELECT rank, project_code, page_title, CAST(total_hits AS DECIMAL(38, 0)) AS total_hits, CAST(running_hits AS DECIMAL(38, 0)) AS running_hits
 FROM ranked WHERE (running_hits - total_hits) * 100 < 80 * (SELECT SUM(total_hits) FROM totals WHERE total_hits > 0)
 """
+
+
+def related_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title term, the five terms that most nearly stand in the same titles, to offer as related searches."""
+    return search.related_terms(_pageviews(spark, data_dir))
+
+
+RELATED_TERMS_SQL = f"""
+WITH terms AS (SELECT DISTINCT page_title, {DUCKDB_TERMS} AS term FROM pageviews),
+counts AS (SELECT term, COUNT(*) AS n FROM terms GROUP BY term),
+pairs AS (
+  SELECT a.term, b.term AS related_term, COUNT(*) AS shared_titles
+  FROM terms a JOIN terms b ON a.page_title = b.page_title AND a.term <> b.term GROUP BY ALL HAVING COUNT(*) >= 2),
+compared AS (
+  SELECT p.*, shared_titles / (x.n + y.n - shared_titles) AS likeness
+  FROM pairs p JOIN counts x ON p.term = x.term JOIN counts y ON p.related_term = y.term)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY likeness DESC, related_term) AS INTEGER) AS rank,
+       related_term, shared_titles, likeness
+FROM compared QUALIFY rank <= 5
+"""

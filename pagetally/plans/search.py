@@ -1,4 +1,4 @@
-"""Helping readers to find pages: titles for the first characters typed, and for mistyped titles."""
+"""Helping readers to find pages: titles for the first characters typed and for mistyped titles, and related search terms."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from pagetally.functions.text import title_terms
 from pagetally.operators.ranking import top_k_per_group
 from pagetally.plans.pages import page_totals
 from pagetally.schema import PROJECT, TITLE
@@ -80,3 +81,23 @@ def title_corrections(requests: DataFrame, records: DataFrame) -> DataFrame:
     near = pairs.where(one_slip_apart(F.col("typed_title"), F.col(TITLE)))
     best = near.groupBy(PROJECT, "typed_title").agg(F.min(F.struct((-F.col("total_hits")).alias("less"), TITLE, "total_hits")).alias("best"), F.count("*").alias("candidates"))
     return best.select(PROJECT, "typed_title", f"best.{TITLE}", "best.total_hits", "candidates")
+
+
+def related_terms(records: DataFrame, k: int = 5, least: int = 2) -> DataFrame:
+    """Per title term, the ``k`` terms whose titles are most nearly the same ones.
+
+    ``likeness`` is the share of titles with both terms among those with either.
+    A title counts once, however many records and projects have it, so a page
+    that is logged every hour weighs no more than others. Terms that share fewer
+    than ``least`` titles are unrelated. Ties go to the smaller term.
+    """
+    titles = records.select(TITLE).distinct().select(F.array_distinct(title_terms(TITLE)).alias("terms"))
+    titles_with = titles.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("n"))
+    pairs = titles.select("terms", F.explode("terms").alias("a")).select("a", F.explode("terms").alias("b")).where("a < b")
+    shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared_titles")).where(F.col("shared_titles") >= least)
+    shared = shared.join(titles_with.toDF("a", "n_a"), "a").join(titles_with.toDF("b", "n_b"), "b")
+    either_way = F.inline(F.array(*(F.struct(F.col(x).alias("term"), F.col(y).alias("related_term")) for x, y in ("ab", "ba"))))
+    likeness = F.col("shared_titles") / (F.col("n_a") + F.col("n_b") - F.col("shared_titles"))
+    related = shared.select(either_way, "shared_titles", likeness.alias("likeness"))
+    best = top_k_per_group(related, ["term"], [F.desc("likeness"), F.asc("related_term")], k)
+    return best.select("term", F.col("rank").cast("int").alias("rank"), "related_term", "shared_titles", "likeness")

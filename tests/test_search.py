@@ -55,3 +55,18 @@ def test_cache_plan_stops_when_the_share_is_reached(spark):
     plan = rows_of(pages.cache_plan(frame).orderBy("rank"))
     assert plan == [(1, "en", "A", 50, 50), (2, "de", "B", 20, 70), (3, "en", "B", 10, 80)]
     assert pages.cache_plan(frame, percent=100).count() == 5 and pages.cache_plan(frame.limit(0)).count() == 0
+
+
+def test_related_terms_count_titles_once(spark):
+    titles = ["New_York", "New_York", "new_york_City", "York_Minster", "New_New_Jersey", "Jersey", "Old_Town", "___", "", None]
+    frame = spark.createDataFrame([(p, t, 1, 1) for t in titles for p in ("en", "de")], PAGES)
+    assert sorted(rows_of(search.related_terms(frame))) == [("new", 1, "york", 2, 0.5), ("york", 1, "new", 2, 0.5)]
+    once = rows_of(search.related_terms(frame, k=1, least=1))
+    assert ("jersey", 1, "new", 1, 0.25) in once and ("old", 1, "town", 1, 1.0) in once and len(once) == 7
+    assert search.related_terms(frame.limit(0)).count() == 0
+
+
+def test_related_terms_of_a_very_long_title(spark):
+    frame = spark.createDataFrame([("en", "_".join(f"w{i}" for i in range(600)) + end, 1, 1) for end in ("", "_x")], PAGES)
+    got = search.related_terms(frame, k=2)
+    assert got.count() == 1200 and got.where("likeness <> 1").count() == 0
