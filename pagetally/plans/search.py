@@ -14,6 +14,8 @@ from pagetally.plans.pages import page_totals
 from pagetally.schema import PROJECT, TITLE
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+#: From so many characters on, a title's slips are looked for by blocks.
+LONG = 64
 
 
 def title_suggestions(records: DataFrame, k: int = 5, longest: int = 10) -> DataFrame:
@@ -31,37 +33,71 @@ def title_suggestions(records: DataFrame, k: int = 5, longest: int = 10) -> Data
     return best.select(PROJECT, "prefix", F.col("rank").cast("int").alias("rank"), TITLE, "total_hits")
 
 
-def slip_keys(title: Column) -> Column:
-    """Hashes of a title and of all texts that lack one of its characters.
+def slip_keys(title: str) -> Column:
+    """Hashes of a title and of what is left when one of its characters goes.
 
-    Titles one slip apart have one in common. The hash is a polynomial modulo
-    2**64, so each of them follows from sums over the title's characters and a
-    title of thousands of characters takes no more than linear time.
+    Titles one slip apart have one in common. Of a title of LONG characters or
+    more, blocks go instead of characters, so it has about 30 to 60 keys however
+    long it is: what stays is a start and an end that are whole blocks, one block
+    fewer than surely fit into what two titles share on both sides of a slip.
+    Block and number of blocks follow from the length; as a slip can add a
+    character, those of the next length count too. The hash is a polynomial
+    modulo 2**64, so every key follows from sums over the title's characters.
     """
-    base = 0x9E3779B97F4A7C15
+    base, long = 0x9E3779B97F4A7C15, LONG
     back = pow(base, -1, 1 << 64)
 
     # Defined here, the function travels to the executors by value: they need not have this package.
     @F.pandas_udf(ArrayType(LongType()))
     def keys(titles: pd.Series) -> pd.Series:
+        powers = np.cumprod(np.full(titles.str.len().max(), base, dtype=np.uint64), dtype=np.uint64)
+
         def of_one(text: str) -> np.ndarray:
             letters = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64) + np.uint64(1)
-            powers = np.cumprod(np.full(len(letters), base, dtype=np.uint64), dtype=np.uint64)
-            upto = np.append(np.uint64(0), np.cumsum(letters * powers, dtype=np.uint64))
-            lacking = upto[:-1] + (upto[-1] - upto[1:]) * np.uint64(back)
-            return np.unique(np.append(lacking, upto[-1]).view(np.int64))
+            upto = np.append(np.uint64(0), np.cumsum(letters * powers[: len(letters)], dtype=np.uint64))
+            without = lambda starts, gap: upto[starts] + (upto[-1] - upto[starts + gap]) * np.uint64(pow(back, gap, 1 << 64))
+            found = [upto[-1:]]
+            if len(letters) <= long:
+                found.append(without(np.arange(len(letters)), 1))
+            if len(letters) >= long:
+                for length in (len(letters), len(letters) + 1):
+                    block = max(length // 32, 1)
+                    blocks = (length - 2) // block - 1
+                    found.append(without(np.arange(blocks + 1) * block, len(letters) - blocks * block))
+            return np.unique(np.concatenate(found).view(np.int64))
 
         return titles.map(of_one)
 
     return keys(title)
 
 
-def one_slip_apart(a: Column, b: Column) -> Column:
-    """Whether one character is missing, added or replaced, or two neighbours are swapped."""
-    swapped = lambda i: F.concat(F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a)))
-    places = F.when(F.length(a) > 1, F.sequence(F.lit(1), F.length(a) - 1))
-    distance = F.levenshtein(a, b, 2)
-    return F.when(distance == 1, True).when((distance == 2) & (F.length(a) == F.length(b)), F.exists(places, lambda i: swapped(i) == b)).otherwise(False)
+def one_slip_apart(a: str, b: str) -> Column:
+    """Whether one character is missing, added or replaced, or two neighbours are swapped; takes linear time."""
+
+    @F.pandas_udf("boolean")
+    def apart(a: pd.Series, b: pd.Series) -> pd.Series:
+        def of_two(x: str, y: str) -> bool:
+            if abs(len(x) - len(y)) > 1:
+                return False
+            i = next((i for i, (c, d) in enumerate(zip(x, y)) if c != d), min(len(x), len(y)))
+            if len(x) != len(y):
+                return x[i + 1 :] == y[i:] if len(x) > len(y) else x[i:] == y[i + 1 :]
+            return i < len(x) and (x[i + 1 :] == y[i + 1 :] or (x[i : i + 2] == y[i : i + 2][::-1] and x[i + 2 :] == y[i + 2 :]))
+
+        return pd.Series([of_two(x, y) for x, y in zip(a, b)], dtype=bool)
+
+    return apart(a, b)
+
+
+def near_titles(typed: DataFrame, titles: DataFrame) -> DataFrame:
+    """Pairs (typed_title, page_title) of texts that are equal or one slip apart; both inputs have one column of distinct texts."""
+    typed, titles = typed.withColumn("typed_id", F.xxhash64("typed_title")), titles.withColumn("title_id", F.xxhash64(TITLE))
+    # Numbers stand for the texts while keys are compared: a text would be copied once per key.
+    asked = typed.select("typed_id", F.explode(slip_keys("typed_title")).alias("key"))
+    offered = titles.select("title_id", F.explode(slip_keys(TITLE)).alias("key"))
+    pairs = asked.join(offered, "key").select("typed_id", "title_id").distinct()
+    pairs = pairs.join(typed, "typed_id").join(titles, "title_id").select("typed_title", TITLE)
+    return pairs.where((F.col("typed_title") == F.col(TITLE)) | one_slip_apart("typed_title", TITLE))
 
 
 def title_corrections(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -71,16 +107,16 @@ def title_corrections(requests: DataFrame, records: DataFrame) -> DataFrame:
     pages and titles without a page one slip away are left out; repeats count
     once. ``candidates`` is the number of pages one slip away; ties go to the
     smallest title. Case and accents matter.
+
+    Texts are compared once, however many projects have them.
     """
-    pages = page_totals(records)
-    typed = requests.select(PROJECT, "typed_title").dropna().distinct()
-    typed = typed.join(pages.select(PROJECT, F.col(TITLE).alias("typed_title")), [PROJECT, "typed_title"], "left_anti")
-    asked = typed.select(PROJECT, "typed_title", F.explode(slip_keys("typed_title")).alias("key"))
-    offered = pages.select(PROJECT, TITLE, "total_hits", F.explode(slip_keys(TITLE)).alias("key"))
-    pairs = asked.join(offered, [PROJECT, "key"]).select(PROJECT, "typed_title", TITLE, "total_hits").distinct()
-    near = pairs.where(one_slip_apart(F.col("typed_title"), F.col(TITLE)))
-    best = near.groupBy(PROJECT, "typed_title").agg(F.min(F.struct((-F.col("total_hits")).alias("less"), TITLE, "total_hits")).alias("best"), F.count("*").alias("candidates"))
-    return best.select(PROJECT, "typed_title", f"best.{TITLE}", "best.total_hits", "candidates")
+    near = near_titles(requests.select("typed_title").dropna().distinct(), records.select(TITLE).dropna().distinct())
+    offers = page_totals(records).join(near, TITLE)
+    # Of a typed title that is a page itself, that page is among the offers.
+    best = F.min(F.struct((-F.col("total_hits")).alias("less"), TITLE)).alias("best")
+    best = offers.groupBy(PROJECT, "typed_title").agg(best, F.count("*").alias("candidates"), F.max(F.col("typed_title") == F.col(TITLE)).alias("is_page"))
+    asked = best.where("not is_page").join(requests.select(PROJECT, "typed_title"), [PROJECT, "typed_title"], "left_semi")
+    return asked.select(PROJECT, "typed_title", f"best.{TITLE}", (-F.col("best.less")).cast("decimal(38,0)").alias("total_hits"), "candidates")
 
 
 def related_terms(records: DataFrame, k: int = 5, least: int = 2) -> DataFrame:

@@ -41,6 +41,19 @@ def test_corrections_equal_a_comparison_with_every_page(spark):
     assert sorted(got) == sorted(want) and len(got) > 50
 
 
+def test_slips_in_titles_of_any_length_share_one_of_few_keys(spark):
+    draw = random.Random(5)
+    pairs = []
+    for length in [*range(1, 9), *range(60, 70), 95, 96, 127, 128, 129, 1000, 3999]:
+        text = "".join(draw.choices("abcdefgh", k=length))
+        for i in {0, 1, length // 3, length // 2, length - 2, length - 1} & set(range(length)):
+            pairs += [(text, text[:i] + text[i + 1 :]), (text, text[:i] + "x" + text[i:]), (text, text[:i] + "x" + text[i + 1 :]), (text, text[:i] + text[i : i + 2][::-1] + text[i + 2 :])]
+        pairs.append((text, text + "x"))
+    keys = spark.createDataFrame(pairs, "a string, b string").select(search.slip_keys("a").alias("x"), search.slip_keys("b").alias("y"))
+    assert keys.where("not arrays_overlap(x, y)").count() == 0
+    assert keys.where("size(x) > 140 or size(y) > 140").count() == 0
+
+
 def test_suggestions_share_prefixes_across_case(spark):
     records = [("en", "Apple", 5, 1), ("en", "apple", 4, 1), ("en", "APPLE", 5, 1), ("en", "Apple", 1, 1), ("en", "Äpfel", 9, 1), ("en", "", 9, 1), ("en", None, 9, 1)]
     got = rows_of(search.title_suggestions(spark.createDataFrame(records, PAGES), k=2, longest=3))
