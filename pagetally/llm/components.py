@@ -9,10 +9,10 @@ from pagetally.session import shared_root
 
 
 def large_star(edges: DataFrame) -> DataFrame:
-    """Hang every larger neighbour of a node on the smallest node next to it."""
+    """Hang every larger neighbour of a node on the smallest node next to it; edges may repeat."""
     both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
 def small_star(edges: DataFrame) -> DataFrame:
@@ -22,6 +22,13 @@ def small_star(edges: DataFrame) -> DataFrame:
     return moved.union(smallest.select("a", F.col("m").alias("b"))).distinct()
 
 
+def only_stars(edges: DataFrame) -> bool:
+    """Whether every node hangs on one other node at most and none hangs on a node that hangs itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).union(edges.select("b", F.lit(0)))
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("above"), F.min("hangs").alias("hangs"))
+    return nodes.where("above > 1 or above = 1 and hangs = 0").agg(F.count("*")).first()[0] == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: node, component.
 
@@ -32,10 +39,7 @@ def components(links: DataFrame) -> DataFrame:
     shared_root(links.sparkSession)
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct().checkpoint()
-    state = None
-    while True:
+    # Stars are whole components: the steps never part what a link holds together.
+    while not only_stars(edges):
         edges = small_star(large_star(edges)).checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.col("b").cast("decimal(38,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

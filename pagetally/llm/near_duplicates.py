@@ -111,14 +111,15 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b").distinct()
 
 
-def alike(least: float):
-    """Whether two signatures agree on a share ``least`` of their minima."""
+def alike(least: float, hashes: int):
+    """Whether two signatures agree on a share ``least`` of their ``hashes`` minima."""
 
     @F.pandas_udf("boolean")
     def agree(x, y):
         import pandas as pd
 
-        return pd.Series([(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)).mean() >= least for a, b in zip(x, y)], dtype=bool)
+        x, y = (np.frombuffer(b"".join(signs), np.uint8).reshape(-1, hashes) for signs in (x, y))
+        return pd.Series((x == y).mean(axis=1) >= least)
 
     return agree
 
@@ -210,8 +211,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     signs = sets.select("node", "bytes")
     pairs = shared.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = pairs.join(signs.select(F.col("node").alias("a"), F.col("bytes").alias("x")), "a").join(signs.select(F.col("node").alias("b"), F.col("bytes").alias("y")), "b")
-    links = kept(confirmed(kept(pairs.where(alike(least)("x", "y")).select("a", "b"), "pairs"), docs, shingle, percent), "links")
-    groups = kept(components(links), "groups")
+    links = kept(confirmed(kept(pairs.where(alike(least, hashes)("x", "y")).select("a", "b"), "pairs"), docs, shingle, percent), "links")
+    groups = components(links)
 
     labelled = shared.where("n > 2").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     labelled = kept(labelled.select("band", "key", "node", "n_shingles", "component"), "entries")
@@ -226,7 +227,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, bands:
     full = sets_of(members.select(F.col("node").alias("doc_id")).distinct(), docs, shingle).withColumnRenamed("doc_id", "node")
     more = kept(between_components(members.join(full, "node"), least, bands, rows, percent), "links")
     if not more.isEmpty():
-        groups = kept(components(links.union(more)), "groups")
+        # The groups found so far stand for their links.
+        groups = components(groups.union(more))
 
     same = sets.select("key_a", "key_b", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
     found = rows_of.select("doc_id", "n_shingles", "key_a", "key_b").join(same, ["key_a", "key_b", "n_shingles"], "left")

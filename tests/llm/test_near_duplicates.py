@@ -3,6 +3,7 @@
 import random
 import re
 
+from pagetally.llm import components as components_module
 from pagetally.llm.components import components
 from pagetally.llm.near_duplicates import between_components, near_duplicates, one_per_group
 
@@ -56,3 +57,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(5, 5), (None, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 100 for i in range(100, 161)} | {i: 7 for i in (7, *range(200, 260))}
+
+
+def test_components_take_no_step_once_only_stars_are_left(spark, monkeypatch):
+    taken = []
+    step = components_module.small_star
+    monkeypatch.setattr(components_module, "small_star", lambda edges: taken.append(1) or step(edges))
+    found = lambda links: {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found([(1, n) for n in range(2, 9)]) == dict.fromkeys(range(1, 9), 1) and not taken
+    assert found([(1, 3), (2, 3)]) == dict.fromkeys((1, 2, 3), 1) and taken
